@@ -1,0 +1,64 @@
+"""Heavy hitters in one pass with mergeable Misra-Gries summaries.
+
+Each partition keeps at most ``k`` counters over its rows (Arrow batches
+through ``mapInPandas``); the partition summaries are merged by summing
+counts per item and subtracting the (k+1)-th largest sum, the merge rule of
+mergeable summaries. Every estimate undercounts the true count by at most
+``T / (k + 1)`` for T input rows, and only k rows per partition are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F, types as T
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep the k largest counters after subtracting the (k+1)-th largest count."""
+    if len(counts) <= k:
+        return counts
+    ordered = counts.sort_values(ascending=False)
+    cut = ordered.iloc[k]
+    kept = ordered.iloc[:k] - cut
+    return kept[kept > 0]
+
+
+def _partition_summary(k: int, column: str):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[column]
+            total += len(values)
+            counts = values.value_counts(dropna=False)
+            counters = _reduce(counters.add(counts, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({"item": [None], "count": [0], "rows": [total]})
+        if len(counters):
+            yield pd.DataFrame({"item": counters.index.astype(object), "count": counters.values,
+                                "rows": [0] * len(counters)})
+    return summarize
+
+
+def misra_gries(df: DataFrame, column: str, k: int) -> tuple[DataFrame, DataFrame]:
+    """(estimates, total): estimates (item, estimate) with at most k rows and the row count.
+
+    ``column`` must be a string column.
+    """
+    schema = T.StructType([T.StructField("item", T.StringType()),
+                           T.StructField("count", T.LongType()),
+                           T.StructField("rows", T.LongType())])
+    partials = df.select(column).mapInPandas(_partition_summary(k, column), schema)
+    total = partials.agg(F.sum("rows").cast("bigint").alias("total"))
+    merged = (partials.where(F.col("rows") == 0)
+              .groupBy("item").agg(F.sum("count").alias("count")))
+    # Merge rule: subtract the (k+1)-th largest summed count, keep positives. The
+    # k+1 largest come from a distributed top-k (per-partition top-k, then merge).
+    top = merged.orderBy(F.desc("count")).limit(k + 1)
+    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0))
+                  .cast("bigint").alias("_cut"))
+    estimates = (merged.crossJoin(F.broadcast(cut))
+                 .select("item", (F.col("count") - F.col("_cut")).alias("estimate"))
+                 .where(F.col("estimate") > 0))
+    return estimates, total
