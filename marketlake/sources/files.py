@@ -57,3 +57,11 @@ def move_single_part(spark: SparkSession, written_folder: str, target_folder: st
         raise RuntimeError(f"could not move {parts[0]} to {target}")
     fs.delete(src_dir, True)
     return str(target.toString())
+
+
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Sub-folders of ``folder`` (full paths), sorted; empty when it does not exist."""
+    fs, hpath, _ = _fs_and_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory())
