@@ -15,8 +15,10 @@ from pyspark.sql import Column, functions as F
 from marketlake.functions.convert import ipv4_to_number
 
 # Java regex of the combined log format. Groups: 1 host, 2 ident, 3 user,
-# 4 time, 5 request, 6 status, 7 bytes, 8 referer, 9 agent.
-_QUOTED = r'"((?:[^"\\]|\\.)*+)"'
+# 4 time, 5 request, 6 status, 7 bytes, 8 referer, 9 agent. A quoted field is
+# written as an unrolled loop (plain characters, then an escaped character and
+# plain characters again), which the regex engine scans without backtracking.
+_QUOTED = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 COMBINED_LOG_REGEX = (
     r"^(\S+) (\S+) (\S+) \[([^\]]+)\] " + _QUOTED + r" (\d{3}|-) (\d+|-) "
     + _QUOTED + " " + _QUOTED + "$"
@@ -114,23 +116,35 @@ def device_id(agent: Column | str) -> Column:
     return F.get(F.array(*[F.lit(v) for v in labels + ["PC"]]), device_rule_index(agent))
 
 
-_FIELD_SEPARATOR = "\u0000"
+_SEPARATOR = "\u0000"
 
 
-def split_fields(line: Column | str) -> Column:
-    """The nine raw fields of a combined-format line as an array, in one regex pass.
+def joined_fields(line: Column | str) -> Column:
+    """One regex pass over a line: for a line that fits the layout, its nine fields,
+    each preceded by NUL; any other line comes back unchanged."""
+    return F.regexp_replace(_col(line), COMBINED_LOG_REGEX,
+                            "".join(_SEPARATOR + f"${i}" for i in range(1, 10)))
+
 
-    The whole-line match is rewritten into its groups joined by NUL and split
-    again; a line whose fields themselves hold NUL falls back to one
-    extraction per group. For a line that does not fit, the result is
-    meaningless: test :func:`layout_ok` as well.
+def fields_from_joined(line: Column | str, joined: Column | str) -> tuple[Column, Column]:
+    """(layout_ok, array of the nine fields) from a line and its :func:`joined_fields`.
+
+    The common case needs no further regex: the rewritten text starts with NUL
+    and splits into exactly ten parts. Lines that already start with NUL or
+    whose fields hold NUL fall back to a full match and one extraction per
+    group, so the result is exact for every line.
     """
-    ln = _col(line)
-    joined = F.regexp_replace(ln, COMBINED_LOG_REGEX,
-                              _FIELD_SEPARATOR.join(f"${i}" for i in range(1, 10)))
-    parts = F.split(joined, _FIELD_SEPARATOR, -1)
+    ln, jn = _col(line), _col(joined)
+    parts = F.split(jn, _SEPARATOR, -1)
+    fast = jn.startswith(_SEPARATOR) & ~ln.startswith(_SEPARATOR) & (F.size(parts) == 10)
+    ok = F.when(fast, F.lit(True)).otherwise(layout_ok(ln))
     fallback = F.array(*[F.regexp_extract(ln, COMBINED_LOG_REGEX, i) for i in range(1, 10)])
-    return F.when(F.size(parts) == 9, parts).otherwise(fallback)
+    return ok, F.when(fast, F.slice(parts, 2, 9)).otherwise(fallback)
+
+
+def split_fields(line: Column | str) -> Column:
+    """The nine raw fields of a combined-format line as an array (see :func:`layout_ok`)."""
+    return fields_from_joined(line, joined_fields(line))[1]
 
 
 def failure_reason(line: Column | str) -> Column:

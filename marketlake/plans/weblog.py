@@ -18,17 +18,37 @@ from marketlake.sources.tables import read_table
 WEBLOG_COLUMNS = ["log", "host", "ipnumber", "path", "user", "date_time", "device_id"]
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Round-robin a batch input that arrives in fewer splits than there are cores.
+
+    A large log folder reads as many splits and is left alone (no shuffle);
+    a file written as one row group would otherwise be parsed by one task.
+    Streaming inputs are never repartitioned here.
+    """
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= cores:
+        return raw
+    return raw.repartition(cores)
+
+
 def parse_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """All combined-format fields of each line plus ``reason`` (NULL when well formed).
 
     Keeps every other input column (such as ``file_name``). The full-line
     regular expression runs once per line inside a generator, which Catalyst
-    does not inline into later filters and projections; the field-level
-    expressions above it work on short strings.
+    does not inline into later filters and projections; a second generator
+    splits its result once, and the field-level expressions above work on
+    short strings. Inputs read as fewer splits than the cluster has cores are
+    spread out first (see :func:`spread`).
     """
     line = F.col(line_col)
-    split = raw.select("*", F.inline(F.array(F.struct(
-        W.layout_ok(line).alias("_layout_ok"), W.split_fields(line).alias("_fields")))))
+    joined = spread(raw).select(
+        "*", F.inline(F.array(F.struct(W.joined_fields(line).alias("_joined")))))
+    layout, fields = W.fields_from_joined(line, F.col("_joined"))
+    split = joined.select("*", F.inline(F.array(F.struct(
+        layout.alias("_layout_ok"), fields.alias("_fields")))))
     field = {name: F.get(F.col("_fields"), group - 1) for name, group in W.FIELD_GROUPS.items()}
     request = field["request"]
     ipnumber = ipv4_to_number(field["host"])
