@@ -1,18 +1,35 @@
-"""Connected components of a bipartite graph by iterative min-label propagation.
-
-Each round is two joins and two combinable (``min``) aggregations over the
-edge list, so a node with very many edges is handled by partial aggregation
-and AQE's skew handling rather than by one task. Labels are checkpointed to
-the shared checkpoint folder every round, which keeps the lineage short and
-lets a lost executor recompute only the current round. Rounds continue until
-no label changes (the graph diameter bounds them).
+"""Connected components of a bipartite graph: min-label propagation with pointer jumping.
+
+Labels live on the ``right`` nodes (for example addresses) and are always the
+id of a right node in the same component. Each round
+
+1. propagates: every left node takes the smallest label among its right
+   neighbours, and every right node learns the smallest label among the
+   left nodes it touches (two joins and two combinable ``min`` aggregations);
+2. hooks: that smaller label is offered both to the node and to the node's
+   current label (its root), so whole label trees merge, not single nodes;
+3. jumps: every right node replaces its label by its label's label, which
+   halves the depth of the label forest.
+
+Hooking plus jumping converges in a number of rounds that grows with the
+logarithm of the component size, where plain propagation needs as many
+rounds as the longest path.
+
+At the fixed point all right nodes of a component carry the component's
+smallest right id. Each round's labels are written as a Parquet table in a
+fresh folder under the shared checkpoint folder and read back: that cuts the
+lineage (a lost executor recomputes only the current round) and resets the
+optimizer's size estimates, which would otherwise compound round after round
+through the self-join. A node with very many edges is handled by
+partial aggregation and AQE's skew handling rather than by one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from marketlake.session import checkpoint_root
+from marketlake.session import shared_dir
+from marketlake.sources.files import remove_own_folder
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str,
@@ -25,22 +42,43 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
     convergence instead of returning partial labels.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(left, right).distinct().checkpoint()
-    right_labels = e.select(right).distinct().withColumn("component", F.col(right)).checkpoint()
-    for _ in range(max_rounds):
-        left_labels = (e.join(right_labels, right).groupBy(left)
-                       .agg(F.min("component").alias("component")))
-        proposed = (e.join(left_labels, left).groupBy(right)
-                    .agg(F.min("component").alias("_proposed")))
-        updated = (right_labels.join(proposed, right, "left")
-                   .select(right, F.least("component", "_proposed").alias("component"))
-                   .checkpoint())
-        changed = (updated.join(right_labels.withColumnRenamed("component", "_old"), right)
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        right_labels = updated
+    work = shared_dir(spark, "components", fresh=True)
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    e = materialize(edges.select(left, right).distinct(), "edges")
+    labels = materialize(e.select(right).distinct().withColumn("component", F.col(right)),
+                         "labels-0")
+    for round_no in range(1, max_rounds + 1):
+        by_left = (e.join(labels, right).groupBy(left)
+                   .agg(F.min("component").alias("_m")))
+        proposed = (e.join(by_left, left).groupBy(right)
+                    .agg(F.min("_m").alias("_p")))
+        offers = (labels.join(proposed, right)
+                  .where(F.col("_p") < F.col("component"))
+                  .select(F.explode(F.array(
+                      F.struct(F.col(right).alias("_to"), F.col("_p").alias("_offer")),
+                      F.struct(F.col("component").alias("_to"), F.col("_p").alias("_offer"))))
+                      .alias("_o"))
+                  .groupBy(F.col("_o._to").alias(right))
+                  .agg(F.min("_o._offer").alias("_best")))
+        propagated = (labels.join(offers, right, "left")
+                      .select(right, F.col("component").alias("_old"),
+                              F.least("component", "_best").alias("_new")))
+        parents = propagated.select(F.col(right).alias("_parent"),
+                                    F.col("_new").alias("_pl"))
+        jumped = materialize(
+            propagated.join(parents, propagated["_new"] == parents["_parent"], "left")
+            .select(right, "_old",
+                    F.least(F.col("_new"), F.coalesce("_pl", "_new")).alias("component")),
+            f"labels-{round_no}")
+        remove_own_folder(spark, f"{work}/labels-{round_no - 1}")
+        changed = jumped.where(F.col("component") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
-            left_labels = (e.join(right_labels, right).groupBy(left)
-                           .agg(F.min("component").alias("component")))
-            return left_labels, right_labels
+            by_left = (e.join(labels, right).groupBy(left)
+                       .agg(F.min("component").alias("component")))
+            return by_left, labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -65,3 +65,10 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling job created earlier in the same run (scratch data)."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
