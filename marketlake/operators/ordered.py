@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from marketlake.session import checkpoint_root
+
 
 def prefix_max(df: DataFrame, keys: list[str], order: list[str], value: Column,
                chunk: Column, out: str, inclusive: bool = True) -> DataFrame:
@@ -26,7 +28,10 @@ def prefix_max(df: DataFrame, keys: list[str], order: list[str], value: Column,
     frame_end = Window.currentRow if inclusive else -1
     within = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, frame_end))
-    staged = staged.withColumn("_within", F.max("_value").over(within))
+    # The scanned rows feed both the chunk summary and the join back:
+    # checkpoint them once rather than computing the input twice.
+    checkpoint_root(df.sparkSession)
+    staged = staged.withColumn("_within", F.max("_value").over(within)).checkpoint()
     summary = staged.groupBy(*keys, "_chunk").agg(F.max("_value").alias("_chunk_max"))
     earlier = (Window.partitionBy(*keys).orderBy("_chunk")
                .rowsBetween(Window.unboundedPreceding, -1))

@@ -8,6 +8,7 @@ independently: no shuffle, one output partition per input split.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlake.functions import weblog as W
@@ -51,8 +52,13 @@ def parse_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
         layout.alias("_layout_ok"), fields.alias("_fields")))))
     field = {name: F.get(F.col("_fields"), group - 1) for name, group in W.FIELD_GROUPS.items()}
     request = field["request"]
-    ipnumber = ipv4_to_number(field["host"])
-    date_time = W.log_timestamp(field["time"])
+    # Address number and instant feed both the well-formedness filter and the
+    # output: a third generator computes them once per line.
+    split = split.select("*", F.inline(F.array(F.struct(
+        ipv4_to_number(field["host"]).alias("_ipnumber"),
+        W.log_timestamp(field["time"]).alias("_date_time")))))
+    ipnumber = F.col("_ipnumber")
+    date_time = F.col("_date_time")
     reason = (F.when(~F.col("_layout_ok"), F.lit("layout"))
               .when(ipnumber.isNull(), F.lit("host"))
               .when(date_time.isNull(), F.lit("time"))
@@ -137,23 +143,24 @@ def ingest_weblogs(raw: DataFrame, weblogs_path: str, on_malformed: str = "fail"
     """Overwrite the weblogs table at ``weblogs_path`` from raw lines; return it read back.
 
     In quarantine mode malformed lines are written, with their file name, to
-    ``quarantine_path``. Parsing happens once: the parsed lines are written to
-    a fresh staging folder under the shared checkpoint folder and both outputs
-    are split from it.
+    ``quarantine_path``. Parsing happens once: the parsed lines are persisted
+    (memory, spilling to disk; lost blocks are recomputed from the source)
+    while both outputs are written from them.
     """
     spark = raw.sparkSession
     ensure_utc(spark)
     if on_malformed == "quarantine":
         if quarantine_path is None:
             raise ValueError("quarantine mode needs a quarantine_path")
-        parsed = parse_lines(raw)
-        staging = shared_dir(spark, "staging", "weblogs", fresh=True)
-        (parsed.select("file_name", "line", "reason", *WEBLOG_COLUMNS)
-         .write.mode("overwrite").parquet(staging))
-        staged = spark.read.parquet(staging)
-        staged.where("reason IS NULL").select(*WEBLOG_COLUMNS).write.mode("overwrite").parquet(weblogs_path)
-        (staged.where("reason IS NOT NULL").select("file_name", "line", "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
+        parsed = (parse_lines(raw).select("file_name", "line", "reason", *WEBLOG_COLUMNS)
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            parsed.where("reason IS NULL").select(*WEBLOG_COLUMNS) \
+                .write.mode("overwrite").parquet(weblogs_path)
+            parsed.where("reason IS NOT NULL").select("file_name", "line", "reason") \
+                .write.mode("overwrite").parquet(quarantine_path)
+        finally:
+            parsed.unpersist()
     else:
         weblogs(raw, on_malformed).write.mode("overwrite").parquet(weblogs_path)
     return spark.read.parquet(weblogs_path)
