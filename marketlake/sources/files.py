@@ -72,3 +72,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, hpath, _ = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Atomically rename a folder this job wrote (for example to deliver it into a
+    watched landing folder); the target's parent is created when missing."""
+    fs, src, jvm = _fs_and_path(spark, source)
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not move {source} to {target}")
