@@ -3,7 +3,8 @@
 Every step is a native column expression (regular expressions, splits,
 ``try_to_timestamp``), so the parse runs inside whole-stage code generation and
 columns a caller does not use are pruned away. Lines are processed
-independently: no shuffle, one output partition per input split.
+independently: no shuffle, except that an input arriving in fewer splits than
+there are cores is spread round-robin first.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marketlake.functions import weblog as W
 from marketlake.functions.convert import ipv4_to_number
 from marketlake.session import ensure_utc, shared_dir
+from marketlake.sources.logs import read_log_files
 from marketlake.sources.tables import read_table
 
 WEBLOG_COLUMNS = ["log", "host", "ipnumber", "path", "user", "date_time", "device_id"]
@@ -181,6 +183,35 @@ def run_weblog_ingest(spark: SparkSession, source_dir: str, lake_dir: str | None
     return ingest_weblogs(raw, f"{lake}/weblogs", on_malformed, f"{lake}/weblogs_quarantine")
 
 
+def run_weblog_ingest_files(spark: SparkSession, log_folder: str, lake_dir: str,
+                            on_malformed: str = "fail") -> DataFrame:
+    """Parse a folder of raw log files into ``<lake>/weblogs`` (the shop's daily load).
+
+    Fails on the first malformed line unless ``on_malformed='quarantine'``,
+    which keeps malformed lines in ``<lake>/weblogs_quarantine``.
+    """
+    raw = read_log_files(spark, log_folder)
+    return ingest_weblogs(raw, f"{lake_dir}/weblogs", on_malformed,
+                          f"{lake_dir}/weblogs_quarantine")
+
+
+def parse_lines_with(raw: DataFrame, parser, schema: str, line_col: str = "line") -> DataFrame:
+    """Parse lines of another log layout with a caller's own Python function.
+
+    ``parser(line) -> tuple`` must return values matching ``schema`` (a DDL
+    struct body such as ``"host string, path string"``) or None for a line it
+    rejects. It runs as an Arrow-batched Python UDF, the slow path: the
+    built-in :func:`parse_lines` handles the combined format natively.
+    """
+    udf = F.udf(parser, f"struct<{_ddl_to_struct(schema)}>", useArrow=True)
+    return raw.withColumn("parsed", udf(F.col(line_col))).select("*", "parsed.*").drop("parsed")
+
+
+def _ddl_to_struct(schema: str) -> str:
+    fields = [f.strip().split(None, 1) for f in schema.split(",") if f.strip()]
+    return ",".join(f"{name}:{dtype}" for name, dtype in fields)
+
+
 def run_weblog_quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return quarantine_report(read_table(spark, source_dir, "access_log"))
