@@ -9,11 +9,19 @@ mergeable summaries. Every estimate undercounts the true count by at most
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from marketlake.session import checkpoint_root
+
+# The per-partition summary runs in Python workers: ship this module's
+# functions by value so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     """Keep the k largest counters after subtracting the (k+1)-th largest count."""
@@ -49,7 +57,10 @@ def misra_gries(df: DataFrame, column: str, k: int) -> tuple[DataFrame, DataFram
     schema = T.StructType([T.StructField("item", T.StringType()),
                            T.StructField("count", T.LongType()),
                            T.StructField("rows", T.LongType())])
-    partials = df.select(column).mapInPandas(_partition_summary(k, column), schema)
+    # One pass over the input: the partition summaries (at most k + 1 rows per
+    # partition) are checkpointed, then totalled and merged from there.
+    checkpoint_root(df.sparkSession)
+    partials = df.select(column).mapInPandas(_partition_summary(k, column), schema).checkpoint()
     total = partials.agg(F.sum("rows").cast("bigint").alias("total"))
     merged = (partials.where(F.col("rows") == 0)
               .groupBy("item").agg(F.sum("count").alias("count")))
