@@ -81,6 +81,7 @@ JOBS: dict[str, Job] = {
     "repeat_purchase_rate": orders.run_repeat_purchase_rate,
     "approx_order_total_quantiles": orders.run_approx_order_total_quantiles,
     "price_order_lines": orders.run_price_order_lines,
+    "order_line_total_mismatch": orders.run_order_line_total_mismatch,
     "customer_purchases": sales.run_customer_purchases,
     "product_rank_by_country": sales.run_product_rank_by_country,
     "sales_rollup_country_product": sales.run_sales_rollup_country_product,

@@ -191,6 +191,21 @@ def price_order_lines(lines: DataFrame, inventory: DataFrame) -> DataFrame:
                          (F.col("unit_price") * qty).cast("decimal(21,2)").alias("line_total"))
 
 
+def order_line_total_mismatch(lines: DataFrame) -> DataFrame:
+    """Order lines whose total is not their converted quantity times their unit price.
+
+    Lines without a convertible quantity or without a unit price cannot be
+    checked and are listed with a NULL ``expected_total``; identical lines
+    each appear.
+    """
+    qty = quantity_int("quantity")
+    expected = (F.col("price_per_unit") * qty).cast("decimal(21,2)")
+    checked = lines.select("order_id", "product_id", "quantity", "price_per_unit", "total",
+                           expected.alias("expected_total"))
+    return checked.where(F.col("expected_total").isNull()
+                         | (F.col("expected_total") != F.col("total")))
+
+
 def _read(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, source_dir, n) for n in names]
 
@@ -247,3 +262,7 @@ def run_approx_order_total_quantiles(spark: SparkSession, source_dir: str) -> Da
 def run_price_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return price_order_lines(*_read(spark, source_dir, "b2b_order_line", "b2b_inventory"))
 
+
+
+def run_order_line_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_line_total_mismatch(*_read(spark, source_dir, "b2b_order_line"))
