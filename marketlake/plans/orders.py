@@ -40,8 +40,10 @@ def order_totals(lines: DataFrame) -> DataFrame:
 def order_total_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Header totals that disagree with their lines, headers without lines, lines without headers."""
     sums = lines.groupBy("order_id").agg(F.sum("total").cast("decimal(20,2)").alias("lines_total"))
-    headers = orders.select(F.col("id").alias("order_id"),
-                            F.col("total").alias("header_total")).distinct()
+    # Hash-partition the headers by order id once: the distinct (id, total)
+    # step and the join with the line sums both reuse that partitioning.
+    headers = (orders.select(F.col("id").alias("order_id"), F.col("total").alias("header_total"))
+               .repartition("order_id").distinct())
     joined = headers.join(sums, "order_id", "full")
     mismatch = (F.col("header_total").isNull() | F.col("lines_total").isNull()
                 | (F.col("header_total") != F.col("lines_total")))

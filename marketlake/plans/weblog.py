@@ -21,18 +21,25 @@ from marketlake.sources.tables import read_table
 WEBLOG_COLUMNS = ["log", "host", "ipnumber", "path", "user", "date_time", "device_id"]
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer splits than there are cores.
+SPREAD_MAX_BYTES = 8 * 1024 ** 3
 
-    A large log folder reads as many splits and is left alone (no shuffle);
-    a file written as one row group would otherwise be parsed by one task.
-    Streaming inputs are never repartitioned here.
+
+def spread(raw: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Round-robin a small batch input that arrives in fewer splits than there are cores.
+
+    A file written as one row group would otherwise be parsed by one task.
+    Inputs with enough splits, inputs estimated above ``max_bytes`` (where a
+    full shuffle would cost more than the idle cores) and streaming inputs
+    are left alone.
     """
     if raw.isStreaming:
         return raw
     cores = raw.sparkSession.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() >= cores:
         return raw
+    size = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > max_bytes:
+        return raw
     return raw.repartition(cores)
 
 
@@ -168,6 +175,15 @@ def ingest_weblogs(raw: DataFrame, weblogs_path: str, on_malformed: str = "fail"
     return spark.read.parquet(weblogs_path)
 
 
+def read_weblogs(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The ingested weblogs table, for analyses that should not parse logs again.
+
+    Every traffic analysis takes a requests DataFrame; passing this table
+    instead of freshly parsed lines reads only the columns it needs.
+    """
+    return spark.read.parquet(f"{lake_dir}/weblogs")
+
+
 def read_requests(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Well-formed requests parsed from ``<source_dir>/access_log.parquet``."""
     ensure_utc(spark)
