@@ -96,9 +96,10 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
     events = (orders.where(F.col("customer_document_number").isNotNull())
               .select("customer_document_number", F.col("id").alias("order_id"),
                       "order_datetime").distinct())
-    day = F.datediff(F.to_date("order_datetime"), F.lit("1970-01-01"))
+    # Hour chunks: a large reseller's orders are scanned an hour at a time.
+    hour = F.floor(F.unix_timestamp(F.col("order_datetime").cast("timestamp")) / F.lit(3600))
     with_prev = previous_row(events, ["customer_document_number"], ["order_datetime", "order_id"],
-                             chunk=day, out="_prev")
+                             chunk=hour, out="_prev")
     gap = (F.unix_timestamp(F.col("order_datetime").cast("timestamp"))
            - F.unix_timestamp(F.col("_prev.order_datetime").cast("timestamp")))
     return with_prev.select("customer_document_number", "order_id", "order_datetime",

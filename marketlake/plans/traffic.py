@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from marketlake.functions import weblog as W
 from marketlake.functions.convert import ipv4_to_number, route_of
+from marketlake.operators.broadcast import bounded_broadcast
 from marketlake.operators.components import bipartite_components
 from marketlake.operators.sessions import sessionize
 from marketlake.operators.sketches import misra_gries
@@ -213,7 +214,19 @@ def export_access_log(raw: DataFrame, folder: str) -> DataFrame:
 
 
 def exact_duplicate_lines(raw: DataFrame) -> DataFrame:
-    return (raw.groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("occurrences"))
+    """Lines occurring more than once within the same file, with their count.
+
+    Two passes keep the shuffle small: first only 64-bit hashes of
+    (file, line) are counted, then the lines whose hash repeats (a small
+    set, broadcast after a size check) are grouped exactly. Equal lines
+    always share a hash, so nothing is missed; hash collisions are removed
+    by the exact second step.
+    """
+    keyed = raw.select("file_name", "line", F.xxhash64("file_name", "line").alias("_h"))
+    repeated = (keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("_h"))
+    candidates = keyed.join(bounded_broadcast(repeated), "_h", "left_semi")
+    return (candidates.groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") >= 2))
 
 
