@@ -98,6 +98,32 @@ def test_kmeans_segments_cover_customers(spark):
     assert len(out) == 40 and {r.segment for r in out} <= {0, 1, 2}
 
 
+def test_kmeans_recovers_separated_groups(spark):
+    # Three made-up customer groups far apart in recency, frequency and spend.
+    data, oid = [], 0
+    groups = {"recent_big": (dt.datetime(2022, 7, 30), 20, "900.00"),
+              "mid": (dt.datetime(2022, 4, 1), 5, "90.00"),
+              "old_small": (dt.datetime(2021, 8, 1), 1, "5.00")}
+    truth = {}
+    for g, (when, n_orders, total) in groups.items():
+        for c in range(10):
+            cust = len(truth) + 1
+            truth[cust] = g
+            for _ in range(n_orders):
+                oid += 1
+                data.append((oid, when, cust, Decimal(total), "COMPLETED"))
+    df = spark.createDataFrame(data, "id long, order_datetime timestamp_ntz, "
+                                     "customer_document_number long, total decimal(10,2), "
+                                     "status string")
+    seg = {r.customer_document_number: r.segment
+           for r in models.customer_kmeans_segments(df, k=3).collect()}
+    by_group = {}
+    for cust, g in truth.items():
+        by_group.setdefault(g, set()).add(seg[cust])
+    assert all(len(s) == 1 for s in by_group.values())
+    assert by_group["old_small"] == {0} and by_group["recent_big"] == {2}
+
+
 def test_forecast_follows_trend(spark):
     lines, orders_rows = [], []
     for m in range(1, 7):
