@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import schemas
+from marketlake.session import ensure_utc
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -16,8 +17,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
     Known tables are read with their declared column types (all nullable, as
     files do not enforce constraints), so that a drifting file type fails
-    early instead of propagating.
+    early instead of propagating. The session time zone is set to UTC: log
+    instants, UTC days and differences between order times assume it.
     """
+    ensure_utc(spark)
     df = spark.read.parquet(table_path(source_dir, name))
     schema = schemas.SOURCE_SCHEMAS.get(name)
     if schema is None:
