@@ -26,7 +26,7 @@ partial aggregation and AQE's skew handling rather than by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, functions as F
 
 from marketlake.session import shared_dir
 from marketlake.sources.files import remove_own_folder
@@ -48,6 +48,15 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
         df.write.mode("errorifexists").parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
+    def materialize_counting_changes(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+        # The number of changed labels is observed while the round is
+        # written, so convergence costs no extra pass.
+        observed = Observation(f"changes-{name}")
+        counted = df.observe(observed, F.count_if(F.col("component") != F.col("_old"))
+                             .alias("changed"))
+        table = materialize(counted, name)
+        return table, int(observed.get["changed"] or 0)
+
     e = materialize(edges.select(left, right).distinct(), "edges")
     labels = materialize(e.select(right).distinct().withColumn("component", F.col(right)),
                          "labels-0")
@@ -69,13 +78,12 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
                               F.least("component", "_best").alias("_new")))
         parents = propagated.select(F.col(right).alias("_parent"),
                                     F.col("_new").alias("_pl"))
-        jumped = materialize(
+        jumped, changed = materialize_counting_changes(
             propagated.join(parents, propagated["_new"] == parents["_parent"], "left")
             .select(right, "_old",
                     F.least(F.col("_new"), F.coalesce("_pl", "_new")).alias("component")),
             f"labels-{round_no}")
         remove_own_folder(spark, f"{work}/labels-{round_no - 1}")
-        changed = jumped.where(F.col("component") != F.col("_old")).limit(1).count()
         labels = jumped.drop("_old")
         if changed == 0:
             by_left = (e.join(labels, right).groupBy(left)

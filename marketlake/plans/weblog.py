@@ -161,12 +161,13 @@ def ingest_weblogs(raw: DataFrame, weblogs_path: str, on_malformed: str = "fail"
     if on_malformed == "quarantine":
         if quarantine_path is None:
             raise ValueError("quarantine mode needs a quarantine_path")
-        parsed = (parse_lines(raw).select("file_name", "line", "reason", *WEBLOG_COLUMNS)
+        parsed = (parse_lines(raw).select("file_name", "reason", *WEBLOG_COLUMNS)
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             parsed.where("reason IS NULL").select(*WEBLOG_COLUMNS) \
                 .write.mode("overwrite").parquet(weblogs_path)
-            parsed.where("reason IS NOT NULL").select("file_name", "line", "reason") \
+            parsed.where("reason IS NOT NULL") \
+                .select("file_name", F.col("log").alias("line"), "reason") \
                 .write.mode("overwrite").parquet(quarantine_path)
         finally:
             parsed.unpersist()

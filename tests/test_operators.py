@@ -152,3 +152,25 @@ def test_misra_gries_bounds(spark):
     for item, e in estimates.items():
         assert exact[item] - n / (k + 1) <= e <= exact[item]
     assert "/hot" in estimates and "/warm" in estimates
+
+
+def test_components_on_long_random_chains(spark):
+    rnd = random.Random(11)
+    ids = rnd.sample(range(1, 10_000_000), 600)
+    edges = []
+    # Three chains user_k - ip_k - user_{k+1} with addresses in random order,
+    # plus some extra links inside each chain.
+    for c in range(3):
+        chain = ids[c * 200:(c + 1) * 200]
+        for k, ip in enumerate(chain):
+            edges.append((f"c{c}u{k}", ip))
+            if k:
+                edges.append((f"c{c}u{k}", chain[k - 1]))
+        for _ in range(20):
+            edges.append((f"c{c}u{rnd.randrange(200)}", rnd.choice(chain)))
+    users, ips = bipartite_components(spark.createDataFrame(edges, "user string, ip long"),
+                                      "user", "ip")
+    want = {f"c{c}u{k}": min(ids[c * 200:(c + 1) * 200]) for c in range(3) for k in range(200)}
+    assert dict(users.collect()) == want
+    assert {r.ip: r.component for r in ips.collect()} == {
+        ip: min(ids[c * 200:(c + 1) * 200]) for c in range(3) for ip in ids[c * 200:(c + 1) * 200]}
