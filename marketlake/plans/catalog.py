@@ -16,7 +16,9 @@ DEFAULT_AS_OF = "2022-08-01 00:00:00"
 
 
 def products_never_sold(products: DataFrame, lines: DataFrame) -> DataFrame:
-    sold = lines.select(F.col("product_id").alias("id"))
+    # Reduce the lines to distinct product ids first (map-side), so the anti
+    # join meets at most one row per catalogue product.
+    sold = lines.select(F.col("product_id").alias("id")).distinct()
     return (products.join(sold, "id", "left_anti")
             .groupBy(F.col("id").alias("product_id"))
             .agg(F.min("name").alias("name"), F.max("default_price").alias("default_price")))

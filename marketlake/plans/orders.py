@@ -153,7 +153,7 @@ def customer_rfm_segments(orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> Data
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    buyers = orders.select(F.col("customer_document_number").alias("document_number"))
+    buyers = orders.select(F.col("customer_document_number").alias("document_number")).distinct()
     return (customers.join(buyers, "document_number", "left_anti")
             .groupBy("document_number")
             .agg(F.min("full_name").alias("full_name"), F.min("country").alias("country")))
