@@ -7,7 +7,11 @@ unless given explicit paths through their Python functions.
 
 Usage::
 
-    python -m marketlake.jobs <job> <source_dir> [--show N] [--output PATH]
+    python -m marketlake.jobs <job> <source_dir> [--arg name=value ...] [--show N]
+                              [--output PATH]
+
+``--arg`` passes keyword arguments to the job, for example ``n=10`` or
+``run_date=2022-07-31``; integers and decimals are converted.
 """
 
 from __future__ import annotations
@@ -102,6 +106,26 @@ JOBS: dict[str, Job] = {
 }
 
 
+def _value(text: str):
+    for convert in (int, float):
+        try:
+            return convert(text)
+        except ValueError:
+            pass
+    return text
+
+
+def parse_job_args(pairs: list[str]) -> dict:
+    """``["n=10", "run_date=2022-07-31"]`` -> ``{"n": 10, "run_date": "2022-07-31"}``."""
+    out = {}
+    for pair in pairs:
+        name, sep, value = pair.partition("=")
+        if not sep or not name:
+            raise ValueError(f"expected NAME=VALUE, got {pair!r}")
+        out[name.strip()] = _value(value.strip())
+    return out
+
+
 def main(argv: list[str] | None = None) -> None:
     from marketlake.session import build_session
 
@@ -110,9 +134,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", help="folder holding the delivered <table>.parquet files")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="also write the result here as Parquet")
+    parser.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE",
+                        help="keyword argument for the job (repeatable)")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"marketlake-{args.job}")
-    result = JOBS[args.job](spark, args.source_dir)
+    result = JOBS[args.job](spark, args.source_dir, **parse_job_args(args.arg))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     result.show(args.show, truncate=False)
