@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from marketlake.functions.convert import ipv4_to_number
 
 # Java regex of the combined log format. Groups: 1 host, 2 ident, 3 user,
 # 4 time, 5 request, 6 status, 7 bytes, 8 referer, 9 agent. A quoted field is
@@ -145,15 +144,3 @@ def fields_from_joined(line: Column | str, joined: Column | str) -> tuple[Column
 def split_fields(line: Column | str) -> Column:
     """The nine raw fields of a combined-format line as an array (see :func:`layout_ok`)."""
     return fields_from_joined(line, joined_fields(line))[1]
-
-
-def failure_reason(line: Column | str) -> Column:
-    """First reason a line is not well formed, NULL for a well-formed line."""
-    ln = _col(line)
-    host = log_field(ln, "host")
-    time = log_field(ln, "time")
-    request = log_field(ln, "request")
-    return (F.when(~layout_ok(ln), F.lit("layout"))
-            .when(ipv4_to_number(host).isNull(), F.lit("host"))
-            .when(log_timestamp(time).isNull(), F.lit("time"))
-            .when(request_token_count(request) < 2, F.lit("request")))

@@ -75,9 +75,4 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
-__all__ = ["build_session", "ensure_utc", "checkpoint_root", "shared_dir",
-           "local_path", "is_local_path"]
+__all__ = ["build_session", "ensure_utc", "checkpoint_root", "shared_dir", "local_path"]
