@@ -69,6 +69,7 @@ JOBS: dict[str, Job] = {
     "unmatched_request_ips": geo.run_unmatched_request_ips,
     "requests_by_country_daily": geo.run_requests_by_country_daily,
     "device_mix_by_country": geo.run_device_mix_by_country,
+    "country_conversion": geo.run_country_conversion,
     "ip_range_validation": iprange.run_ip_range_validation,
     "ip_range_merge_adjacent": iprange.run_ip_range_merge_adjacent,
     "ip_space_by_country": iprange.run_ip_space_by_country,
