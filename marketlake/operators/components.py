@@ -58,8 +58,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
         return table, int(observed.get["changed"] or 0)
 
     e = materialize(edges.select(left, right).distinct(), "edges")
-    labels = materialize(e.select(right).distinct().withColumn("component", F.col(right)),
-                         "labels-0")
+    # Every address starts as its own label; derived from the stored edges.
+    labels = e.select(right).distinct().withColumn("component", F.col(right))
     for round_no in range(1, max_rounds + 1):
         by_left = (e.join(labels, right).groupBy(left)
                    .agg(F.min("component").alias("_m")))
@@ -83,7 +83,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
             .select(right, "_old",
                     F.least(F.col("_new"), F.coalesce("_pl", "_new")).alias("component")),
             f"labels-{round_no}")
-        remove_own_folder(spark, f"{work}/labels-{round_no - 1}")
+        if round_no > 1:
+            remove_own_folder(spark, f"{work}/labels-{round_no - 1}")
         labels = jumped.drop("_old")
         if changed == 0:
             by_left = (e.join(labels, right).groupBy(left)
