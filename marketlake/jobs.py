@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "popular_products": reports.run_popular_products,
     "popular_products_by_customer": reports.run_popular_products_by_customer,
     "monthly_sales": reports.run_monthly_sales,
+    "monthly_sales_backfill": reports.run_monthly_sales_backfill,
     "b2b_ingest": ingest.run_b2b_ingest,
     "ip2geo_ingest": ingest.run_ip2geo_ingest,
     "create_lake_tables": ingest.run_create_lake_tables,
