@@ -174,3 +174,12 @@ def test_components_on_long_random_chains(spark):
     assert dict(users.collect()) == want
     assert {r.ip: r.component for r in ips.collect()} == {
         ip: min(ids[c * 200:(c + 1) * 200]) for c in range(3) for ip in ids[c * 200:(c + 1) * 200]}
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark):
+    from marketlake.operators.broadcast import bounded_broadcast
+    small = spark.range(10)
+    assert "broadcast" in bounded_broadcast(small)._jdf.queryExecution().logical().toString().lower()
+    wide = spark.range(100).selectExpr("id", "repeat('x', 10) AS s")
+    kept = bounded_broadcast(wide, max_rows=1000, max_bytes=1000)
+    assert "broadcast" not in kept._jdf.queryExecution().logical().toString().lower()
