@@ -5,7 +5,10 @@ and association rules use Spark ML's parallel FP-growth, which mines
 conditional pattern bases per item group on the executors. Pair counting
 first keeps only products that are themselves in enough baskets (a pair can
 never be more frequent than either product), then pairs them within each
-basket; a basket's size is bounded by the catalogue, not by the data volume.
+basket: the order lines are shuffled by order id, pairs are produced inside
+the join and combined by a partial aggregate in the same task, so only
+per-task pair counts are shuffled, never pair rows. A basket's size is
+bounded by the catalogue, not by the data volume.
 """
 
 from __future__ import annotations
