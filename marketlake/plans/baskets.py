@@ -28,8 +28,12 @@ DEFAULT_MIN_CONFIDENCE = 0.2
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
-    """Distinct (order_id, product_id) pairs."""
-    return lines.select("order_id", "product_id").distinct()
+    """Distinct (order_id, product_id) pairs, hash-partitioned by order id.
+
+    Partitioning by the order first lets the distinct step, the grouping into
+    baskets and the pairing self-join all reuse one shuffle.
+    """
+    return lines.select("order_id", "product_id").repartition("order_id").distinct()
 
 
 def baskets(lines: DataFrame) -> DataFrame:
