@@ -21,12 +21,25 @@ from marketlake.session import ensure_utc
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
-def _run(writer, checkpoint: str, trigger: dict | None) -> None:
+def _run(writer, checkpoint: str, trigger: dict | None):
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(**(trigger or DEFAULT_TRIGGER)).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
+
+
+def _field(obj, name: str, default):
+    """A field of a progress report, whether given as an object or as a dict."""
+    return obj.get(name, default) if isinstance(obj, dict) else getattr(obj, name, default)
+
+
+def rows_dropped_by_watermark(query) -> int:
+    """Input rows the query's stateful operators dropped as too late, over this run."""
+    return sum(int(_field(op, "numRowsDroppedByWatermark", 0) or 0)
+               for progress in query.recentProgress
+               for op in _field(progress, "stateOperators", []))
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -115,6 +128,8 @@ def hourly_requests_stream(lines: DataFrame, table_path: str, checkpoint: str,
     time minus ``lateness``) has passed its end; later lines are dropped.
 
     Written by an exactly-once Parquet file sink; returns the hours closed so far.
+    The number of lines dropped as too late in this run is appended to
+    ``table_path + '_late'`` (one row per run).
     """
     spark = lines.sparkSession
     ensure_utc(spark)
@@ -123,8 +138,11 @@ def hourly_requests_stream(lines: DataFrame, table_path: str, checkpoint: str,
               .groupBy(F.window("date_time", "1 hour"))
               .agg(F.count(F.lit(1)).alias("requests"))
               .select(F.col("window.start").alias("hour"), "requests"))
-    _run(hourly.writeStream.outputMode("append").format("parquet").option("path", table_path),
-         checkpoint, trigger)
+    query = _run(hourly.writeStream.outputMode("append").format("parquet")
+                 .option("path", table_path), checkpoint, trigger)
+    spark.createDataFrame([(str(query.runId), rows_dropped_by_watermark(query))],
+                          "run_id string, dropped_lines bigint") \
+        .write.mode("append").parquet(f"{table_path}_late")
     return spark.read.parquet(table_path)
 
 

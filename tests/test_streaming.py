@@ -105,3 +105,5 @@ def test_hourly_watermark_drops_late_lines(spark, scratch):
     hours = run()
     got = {r.hour.hour: r.requests for r in hours.collect()}
     assert got[1] == 1 and got[2] == 1 and got[3] == 1 and got[10] == 1
+    late = spark.read.parquet(str(out / "hourly") + "_late")
+    assert late.count() == 3 and sum(r.dropped_lines for r in late.collect()) == 1
