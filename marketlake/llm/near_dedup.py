@@ -16,8 +16,8 @@ connect form one group, known by its smallest ``doc_id``.
    too low) follows an upper bound of every pair's similarity. It removes edited
    copies that only resemble a common origin, without comparing them.
 4. *Verification* on whole sets, in two steps: each member of a bucket against the
-   one with the fewest sequences of its own, then the pairs that this left in
-   different groups and whose bound still allows a link.
+   one with the fewest sequences of its own, then the pairs that the links found so far
+   leave apart and whose bound still allows one.
 
 Results are one row per row of the input. Null, empty and blank texts have an
 empty set and are linked with nothing. A null ``doc_id`` never names a group that
@@ -124,6 +124,13 @@ def candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
             .select("node", "text").dropDuplicates(["node"]))
 
 
+def connected(found: DataFrame) -> DataFrame:
+    """(node, part): the linked nodes and the least node that links lead to."""
+    ends = found.union(found.select("a", "a")).union(found.select("b", "b"))
+    _, parts = bipartite_components(ends, "a", "b")
+    return parts.select(F.col("b").alias("node"), F.col("component").alias("part"))
+
+
 def links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """(a, b): links that connect all nodes of a group."""
     members = nodes.select("node", "doc_id", F.posexplode("bands").alias("band", "key"))
@@ -154,9 +161,8 @@ def links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
               .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     first = stored(verified(spokes, texts, percent), "near-links")
 
-    grouped = (first.select("a", "b").union(first.select("b", "b"))
-               .groupBy(F.col("a").alias("node")).agg(F.min("b").alias("part")))
-    members = members.join(grouped, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    members = (members.join(connected(first), "node", "left")
+               .withColumn("part", F.coalesce("part", "node")))
     open_keys = members.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y"))
     rest = (members.join(open_keys.where("x < y").select("key"), "key")
             .join(nodes.select("node", "bands"), "node"))
@@ -182,14 +188,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                    .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")),
                    "near-nodes")
     found = stored(links(docs, nodes, percent), "near-found")
-    ends = found.union(found.select("a", "a")).union(found.select("b", "b"))
-    _, parts = bipartite_components(ends, "a", "b")
-    named = (nodes.select("node", "doc_id")
-             .join(parts.withColumnRenamed("b", "node"), "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    groups = named.join(names, "component").select(
-        "node", "component_id", F.col("component").alias("cluster"))
+    named = (nodes.select("node", "doc_id").join(connected(found), "node", "left")
+             .select("node", "doc_id", F.coalesce("part", "node").alias("cluster")))
+    names = named.groupBy("cluster").agg(F.min("doc_id").alias("component_id"))
+    groups = named.join(names, "cluster").select("node", "component_id", "cluster")
     group = F.coalesce("component_id", "doc_id")
     return (signed.drop("bands").join(groups, "node", "left")
             .select("doc_id", "n_shingles", group.alias("component_id"),
