@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -11,9 +12,12 @@ import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 2
-PART_CHARS = 1_000_000
-#: A blank after a visible character always begins a new token.
-BREAK = re.compile(r"(?<=\S)[ \n]")
+#: White space as the tokenizer's splitting rule knows it.
+BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A word with the blanks before it. A blank after a visible character always begins a
+#: new token, so the ids of these pieces, end to end, are those of the whole text.
+PIECE = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
+KNOWN_PIECES = 1_000_000
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -21,27 +25,30 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=2)
-def load(path: str) -> Tokenizer:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_file(path)
+class Pieces(dict):
+    """The ids of every piece met so far, as little-endian 32-bit integers."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
 
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= KNOWN_PIECES:
+            self.clear()
+        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
-def text_parts(text: str) -> Iterator[str]:
-    """A very long text in parts whose ids, end to end, are those of the whole."""
-    at = 0
-    while at < len(text):
-        gap = BREAK.search(text, at + PART_CHARS)
-        end = gap.start() if gap else len(text)
-        yield text[at:end]
-        at = end
+
+@lru_cache(maxsize=2)
+def known_pieces(path: str) -> Pieces:
+    """Kept from task to task by a Python worker."""
+    return Pieces(path)
 
 
 def token_ids(texts: Iterable[str | None], path: str) -> Iterator[np.ndarray]:
     """The ids of every text with ``END_ID`` behind them; a null text is an empty one."""
-    tokenizer = load(path)
-    end = np.array([END_ID], "<u4")
+    ids_of = known_pieces(path).__getitem__
+    end = struct.pack("<I", END_ID)
     for text in texts:
-        found = [np.array(part.ids, "<u4") for part in tokenizer.encode_batch_fast(
-            list(text_parts(text or "")), add_special_tokens=False)]
-        yield np.concatenate([*found, end])
+        yield np.frombuffer(b"".join(map(ids_of, PIECE.findall(text or ""))) + end, "<u4")
