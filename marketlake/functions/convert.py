@@ -36,7 +36,7 @@ def ipv4_to_number(host: Column | str) -> Column:
     widened to BIGINT before the arithmetic so the result never overflows.
     """
     h = _col(host)
-    pattern = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+    pattern = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
     parts = F.split(h, r"\.", -1)
     octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
     ok = h.rlike(pattern)
@@ -54,19 +54,10 @@ def number_to_ipv4(n: Column | str) -> Column:
     return F.concat_ws(".", *parts)
 
 
-def format_money(c: Column | str) -> Column:
-    """Two decimals, no grouping separators (``format_number`` would add commas)."""
-    return _col(c).cast("decimal(38,2)").cast("string")
-
-
 def format_datetime(c: Column | str) -> Column:
     return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
 
 
-def format_date(c: Column | str) -> Column:
-    return F.date_format(_col(c), "yyyy-MM-dd")
-
-
 def month_start(c: Column | str) -> Column:
     """First day of the calendar month of a timestamp or date, as a DATE."""
     return F.trunc(F.to_date(_col(c)), "month")

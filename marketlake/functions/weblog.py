@@ -20,7 +20,7 @@ from pyspark.sql import Column, functions as F
 _QUOTED = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 COMBINED_LOG_REGEX = (
     r"^(\S+) (\S+) (\S+) \[([^\]]+)\] " + _QUOTED + r" (\d{3}|-) (\d+|-) "
-    + _QUOTED + " " + _QUOTED + "$"
+    + _QUOTED + " " + _QUOTED + r"\z"
 )
 FIELD_GROUPS = {"host": 1, "ident": 2, "user": 3, "time": 4, "request": 5,
                 "status": 6, "bytes": 7, "referer": 8, "agent": 9}
@@ -28,7 +28,7 @@ FIELD_GROUPS = {"host": 1, "ident": 2, "user": 3, "time": 4, "request": 5,
 # Log times: day, English month abbreviation, year, time and a numeric offset.
 MONTH_ABBREVIATIONS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 LOG_TIME_REGEX = (r"^[0-9]{2}/(" + MONTH_ABBREVIATIONS
-                  + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$")
+                  + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z")
 LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
 
 # Device rules, checked in this order; the first match wins. Each is
@@ -54,11 +54,6 @@ def layout_ok(line: Column | str) -> Column:
     return _col(line).rlike(COMBINED_LOG_REGEX)
 
 
-def log_field(line: Column | str, name: str) -> Column:
-    """One raw field of a combined-format line ('' when the line does not fit)."""
-    return F.regexp_extract(_col(line), COMBINED_LOG_REGEX, FIELD_GROUPS[name])
-
-
 def dash_null(c: Column) -> Column:
     """``-`` stands for a missing field."""
     return F.when(c != F.lit("-"), c)
@@ -139,8 +134,3 @@ def fields_from_joined(line: Column | str, joined: Column | str) -> tuple[Column
     ok = F.when(fast, F.lit(True)).otherwise(layout_ok(ln))
     fallback = F.array(*[F.regexp_extract(ln, COMBINED_LOG_REGEX, i) for i in range(1, 10)])
     return ok, F.when(fast, F.slice(parts, 2, 9)).otherwise(fallback)
-
-
-def split_fields(line: Column | str) -> Column:
-    """The nine raw fields of a combined-format line as an array (see :func:`layout_ok`)."""
-    return fields_from_joined(line, joined_fields(line))[1]

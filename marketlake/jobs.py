@@ -42,7 +42,9 @@ JOBS: dict[str, Job] = {
     "order_line_quarantine": ingest.run_order_line_quarantine,
     "order_csv_export": exports.run_order_csv_export,
     "jdbc_table_roundtrip": exports.run_jdbc_table_roundtrip,
+    "csv_folder_load": ingest.run_csv_folder_load,
     "weblog_ingest": weblog.run_weblog_ingest,
+    "weblog_ingest_files": weblog.run_weblog_ingest_files,
     "weblog_quarantine_report": weblog.run_weblog_quarantine_report,
     "log_field_split": weblog.run_log_field_split,
     "ipv4_to_number": traffic.run_ipv4_to_number,

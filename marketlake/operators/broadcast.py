@@ -35,5 +35,5 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
     back to a sort-merge or shuffled hash join chosen by Spark.
     """
     limit = min(max_rows, max_bytes // estimated_row_bytes(df.schema))
-    n = df.limit(limit + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= limit else df

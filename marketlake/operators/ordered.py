@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marketlake.session import checkpoint_root
+from marketlake.sources.scratch import stored
 
 
 def prefix_max(df: DataFrame, keys: list[str], order: list[str], value: Column,
@@ -69,7 +70,9 @@ def count_strictly_before(values: DataFrame, value: str, descending: bool = Fals
     part_order = F.col("_part")
     within = (Window.partitionBy("_part").orderBy(key)
               .rowsBetween(Window.unboundedPreceding, -1))
-    ranged = ranged.withColumn("_within", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    # Both branches below must see the same ranges: write them once.
+    ranged = stored(ranged.withColumn("_within", F.coalesce(F.sum("_n").over(within), F.lit(0))),
+                    "ranked-values")
     totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_total"))
     offsets = totals.select(
         "_part",

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlake.operators.broadcast import bounded_broadcast
 from marketlake.session import checkpoint_root
+from marketlake.sources.scratch import stored
 from marketlake.sources.tables import read_table
 
 DEFAULT_MIN_SUPPORT = 0.001
@@ -44,7 +45,7 @@ def baskets(lines: DataFrame) -> DataFrame:
 
 def basket_pairs(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     """Pairs product_a < product_b bought together in at least ``min_orders`` orders."""
-    items = basket_items(lines)
+    items = stored(basket_items(lines), "basket-items")
     frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= min_orders).select("product_id"))
     kept = items.join(bounded_broadcast(frequent), "product_id")

@@ -2,8 +2,8 @@
 
 Parquet has no MERGE statement, so each merge writes a new version folder
 (``<root>/version=<n>``) computed as: rows of the newest export replace the
-table's rows of the same id; within one export, a final status beats
-``PENDING``, then the later order time, then the larger total. Readers take
+table's rows of the same id, except that ``PENDING`` never replaces a final status;
+within one export the later order time wins, then the larger total. Readers take
 the highest version; earlier versions stay readable until removed by a
 retention job.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from marketlake.functions.convert import trim_blanks
-from marketlake.sources.files import list_dirs
+from marketlake.sources.files import is_committed, list_dirs
 
 ORDER_COLUMNS = ["id", "order_datetime", "customer_document_number", "total", "status"]
 PENDING = "PENDING"
@@ -26,22 +26,28 @@ def merge_orders(current: DataFrame | None, export: DataFrame) -> DataFrame:
         "_source", F.lit(0)).unionByName(incoming)
     pending = (F.upper(trim_blanks("status")) == F.lit(PENDING)).cast("int")
     best = Window.partitionBy("id").orderBy(
-        F.desc("_source"), pending.asc(), F.desc("order_datetime"), F.desc("total"),
+        pending.asc(), F.desc("_source"), F.desc("order_datetime"), F.desc("total"),
         F.desc("status"), F.desc("customer_document_number"))
     return (rows.withColumn("_pos", F.row_number().over(best))
             .where(F.col("_pos") == 1).select(*ORDER_COLUMNS))
 
 
+def _versions(spark: SparkSession, root: str) -> dict[int, str]:
+    return {int(p.rsplit("version=", 1)[1]): p for p in list_dirs(spark, root)
+            if "version=" in p.rsplit("/", 1)[-1]}
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = [int(p.rsplit("version=", 1)[1]) for p in list_dirs(spark, root)
-                if "version=" in p.rsplit("/", 1)[-1]]
-    return max(versions) if versions else None
+    """The highest version whose write was finished."""
+    return max((n for n, path in _versions(spark, root).items() if is_committed(spark, path)),
+               default=None)
 
 
 def apply_order_export(spark: SparkSession, root: str, export: DataFrame) -> DataFrame:
     """Merge ``export`` into the latest version under ``root`` and write the next one."""
     version = latest_version(spark, root)
     current = None if version is None else spark.read.parquet(f"{root}/version={version}")
-    nxt = 0 if version is None else version + 1
+    # The number of an unfinished version is not used again.
+    nxt = max(_versions(spark, root), default=-1) + 1
     merge_orders(current, export).write.mode("errorifexists").parquet(f"{root}/version={nxt}")
     return spark.read.parquet(f"{root}/version={nxt}")

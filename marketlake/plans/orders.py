@@ -15,6 +15,7 @@ from marketlake.functions.convert import month_start, quantity_int, trim_blanks
 from marketlake.operators.broadcast import bounded_broadcast
 from marketlake.operators.ordered import count_strictly_before, previous_row
 from marketlake.plans.sales import customer_country_pairs
+from marketlake.sources.scratch import stored
 from marketlake.sources.tables import read_table
 
 DEFAULT_AS_OF = "2022-08-01 00:00:00"
@@ -136,7 +137,7 @@ def customer_rfm(orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 def customer_rfm_segments(orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """RFM scores 1..5: score = 1 + floor(5 * worse / N), worse = customers strictly worse."""
-    rfm = customer_rfm(orders, as_of)
+    rfm = stored(customer_rfm(orders, as_of), "customer-rfm")
     total = rfm.agg(F.count(F.lit(1)).alias("_n"))
     scored = rfm
     for measure, descending, score in (("recency_days", True, "r_score"),

@@ -15,9 +15,9 @@ from marketlake.functions.convert import ipv4_to_number, route_of
 from marketlake.operators.broadcast import bounded_broadcast
 from marketlake.operators.components import bipartite_components
 from marketlake.operators.sessions import sessionize
-from marketlake.operators.sketches import misra_gries
 from marketlake.plans.weblog import parse_lines, read_requests
 from marketlake.session import ensure_utc, shared_dir
+from marketlake.sources.scratch import stored
 from marketlake.sources.tables import read_table
 
 SESSION_GAP_SECONDS = 1800
@@ -43,7 +43,7 @@ def approx_distinct_ips_daily(requests: DataFrame, rsd: float = 0.01) -> DataFra
 
 def daily_status_summary(fields: DataFrame) -> DataFrame:
     status_class = F.when(F.col("status").isNull(), F.lit("-")).otherwise(
-        F.concat(F.substring(F.col("status").cast("string"), 1, 1), F.lit("xx")))
+        F.concat(F.floor(F.col("status") / 100).cast("string"), F.lit("xx")))
     return (fields.groupBy(_day(), status_class.alias("status_class"))
             .agg(F.count(F.lit(1)).alias("requests")))
 
@@ -64,33 +64,36 @@ def top_paths(requests: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_client_ips(requests: DataFrame, n: int = 10) -> DataFrame:
-    per_ip = requests.groupBy("ipnumber").agg(F.min("host").alias("host"),
-                                              F.count(F.lit(1)).alias("requests"))
-    total = requests.agg(F.count(F.lit(1)).alias("_total"))
+    per_ip = stored(requests.groupBy("ipnumber").agg(F.min("host").alias("host"),
+                                                     F.count(F.lit(1)).alias("requests")),
+                    "requests-per-address")
+    total = per_ip.agg(F.sum("requests").alias("_total"))
     top = per_ip.orderBy(F.desc("requests"), F.asc("ipnumber")).limit(n)
     return (top.crossJoin(F.broadcast(total))
             .select("ipnumber", "host", "requests",
                     (F.col("requests") / F.col("_total")).alias("share")))
 
 
-def heavy_hitter_routes(requests: DataFrame, threshold: float = 0.01, k: int = 2000) -> DataFrame:
-    """Routes with at least ``threshold`` of requests, from one Misra-Gries pass.
+def heavy_hitter_routes(requests: DataFrame, threshold: float = 0.01,
+                        tracked: int = 10_000) -> DataFrame:
+    """Routes with at least ``threshold`` of the requests, from one frequent-items sketch.
 
-    With k counters estimates undercount by at most T/(k+1); reporting every
-    estimate of at least (threshold - 1/(k+1)) * T keeps all true heavy routes
-    and nothing below threshold - 2/(k+1).
+    ``tracked`` routes are counted at a time; the error of a count is a small multiple of
+    requests / ``tracked``, far below the threshold.
     """
-    estimates, total = misra_gries(requests.select(route_of("path").alias("route")), "route", k)
-    floor = (F.lit(threshold) - F.lit(1.0) / F.lit(k + 1)) * F.col("total")
-    return (estimates.crossJoin(F.broadcast(total)).where(F.col("estimate") >= floor)
-            .select(F.col("item").alias("route"), F.col("estimate").cast("bigint")
-                    .alias("approx_requests")))
+    most = int(1 / threshold) + 1
+    found = requests.select(route_of("path").alias("route")).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(route, {most}, {tracked})").alias("top"))
+    return (found.select("total", F.inline("top"))
+            .where(F.col("count") >= threshold * F.col("total"))
+            .select(F.col("item").alias("route"), F.col("count").alias("approx_requests")))
 
 
 def late_log_lines(requests_with_file: DataFrame) -> DataFrame:
     """Per file: lines, lines older than the file's UTC day, and the worst lateness."""
     day_text = F.regexp_extract("file_name", r"access_log_([0-9]{8})", 1)
-    day_start = F.to_timestamp(day_text, "yyyyMMdd")
+    day_start = F.try_to_timestamp(day_text, F.lit("yyyyMMdd"))
     lateness = F.unix_timestamp(day_start) - F.unix_timestamp("date_time")
     late = F.col("date_time") < day_start
     return (requests_with_file.groupBy("file_name")
@@ -101,8 +104,9 @@ def late_log_lines(requests_with_file: DataFrame) -> DataFrame:
 
 def new_vs_returning_ips(requests: DataFrame) -> DataFrame:
     days = requests.select(_day(), "ipnumber").distinct()
-    first = days.groupBy("ipnumber").agg(F.min("day").alias("_first"))
-    return (days.join(first, "ipnumber").groupBy("day")
+    # An address has one row per day at most.
+    first = F.min("day").over(Window.partitionBy("ipnumber"))
+    return (days.withColumn("_first", first).groupBy("day")
             .agg(F.count(F.lit(1)).alias("ips"),
                  F.count(F.when(F.col("day") == F.col("_first"), True)).alias("new_ips"))
             .withColumn("returning_ips", F.col("ips") - F.col("new_ips")))
@@ -200,7 +204,7 @@ def render_access_log(raw: DataFrame) -> DataFrame:
     when = F.concat(F.date_format("date_time", "dd/MMM/yyyy:HH:mm:ss"), F.lit(" +0000"))
     rendered = F.concat(
         F.col("host"), F.lit(" - "), _or_dash(F.col("user")), F.lit(" ["), when, F.lit('] "'),
-        F.col("request"), F.lit('" '), _or_dash(F.col("status").cast("string")), F.lit(" "),
+        F.col("request"), F.lit('" '), _or_dash(F.lpad(F.col("status").cast("string"), 3, "0")), F.lit(" "),
         _or_dash(F.col("bytes").cast("string")), F.lit(' "'), _or_dash(F.col("referer")),
         F.lit('" "'), _or_dash(F.col("agent")), F.lit('"'))
     return parsed.select(F.col("log"), rendered.alias("rendered"))
@@ -223,8 +227,8 @@ def exact_duplicate_lines(raw: DataFrame) -> DataFrame:
     by the exact second step.
     """
     keyed = raw.select("file_name", "line", F.xxhash64("file_name", "line").alias("_h"))
-    repeated = (keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= 2).select("_h"))
+    repeated = stored(keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") >= 2).select("_h"), "repeated-lines")
     candidates = keyed.join(bounded_broadcast(repeated), "_h", "left_semi")
     return (candidates.groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") >= 2))

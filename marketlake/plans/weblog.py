@@ -9,38 +9,29 @@ there are cores is spread round-robin first.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlake.functions import weblog as W
 from marketlake.functions.convert import ipv4_to_number
-from marketlake.session import ensure_utc, shared_dir
+from marketlake.session import ensure_utc, lake_home
 from marketlake.sources.logs import read_log_files
+from marketlake.sources.scratch import stored
 from marketlake.sources.tables import read_table
 
 WEBLOG_COLUMNS = ["log", "host", "ipnumber", "path", "user", "date_time", "device_id"]
 
 
-SPREAD_MAX_BYTES = 8 * 1024 ** 3
+def spread(raw: DataFrame) -> DataFrame:
+    """Round-robin a batch input that arrives in fewer splits than there are cores.
 
-
-def spread(raw: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Round-robin a small batch input that arrives in fewer splits than there are cores.
-
-    A file written as one row group would otherwise be parsed by one task.
-    Inputs with enough splits, inputs estimated above ``max_bytes`` (where a
-    full shuffle would cost more than the idle cores) and streaming inputs
-    are left alone.
+    A file written as one row group would otherwise be parsed by one task. What
+    is moved is at most one split per core, however large the cluster.
     """
     if raw.isStreaming:
         return raw
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= cores:
-        return raw
-    size = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size > max_bytes:
-        return raw
-    return raw.repartition(cores)
+    splits = raw._jdf.queryExecution().toRdd().getNumPartitions()
+    return raw if splits >= cores else raw.repartition(cores)
 
 
 def parse_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
@@ -152,25 +143,22 @@ def ingest_weblogs(raw: DataFrame, weblogs_path: str, on_malformed: str = "fail"
     """Overwrite the weblogs table at ``weblogs_path`` from raw lines; return it read back.
 
     In quarantine mode malformed lines are written, with their file name, to
-    ``quarantine_path``. Parsing happens once: the parsed lines are persisted
-    (memory, spilling to disk; lost blocks are recomputed from the source)
-    while both outputs are written from them.
+    ``quarantine_path``. Parsing happens once: the parsed lines are written to shared
+    storage, split by whether they are well formed, and each output reads its part.
     """
     spark = raw.sparkSession
     ensure_utc(spark)
     if on_malformed == "quarantine":
         if quarantine_path is None:
             raise ValueError("quarantine mode needs a quarantine_path")
-        parsed = (parse_lines(raw).select("file_name", "reason", *WEBLOG_COLUMNS)
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            parsed.where("reason IS NULL").select(*WEBLOG_COLUMNS) \
-                .write.mode("overwrite").parquet(weblogs_path)
-            parsed.where("reason IS NOT NULL") \
-                .select("file_name", F.col("log").alias("line"), "reason") \
-                .write.mode("overwrite").parquet(quarantine_path)
-        finally:
-            parsed.unpersist()
+        parsed = stored(parse_lines(raw).select("file_name", "reason", *WEBLOG_COLUMNS,
+                                                F.col("reason").isNotNull().alias("malformed")),
+                        "parsed-logs", partition_by=["malformed"])
+        parsed.where("NOT malformed").select(*WEBLOG_COLUMNS) \
+            .write.mode("overwrite").parquet(weblogs_path)
+        parsed.where("malformed") \
+            .select("file_name", F.col("log").alias("line"), "reason") \
+            .write.mode("overwrite").parquet(quarantine_path)
     else:
         weblogs(raw, on_malformed).write.mode("overwrite").parquet(weblogs_path)
     return spark.read.parquet(weblogs_path)
@@ -192,24 +180,30 @@ def read_requests(spark: SparkSession, source_dir: str, keep: tuple[str, ...] =
 
 
 def run_weblog_ingest(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
-                      on_malformed: str = "quarantine") -> DataFrame:
-    """Parse the delivered access log into ``<lake>/weblogs``; malformed lines go to
-    ``<lake>/weblogs_quarantine`` (the delivered logs are known to hold some)."""
-    lake = lake_dir or shared_dir(spark, "lake")
+                      on_malformed: str = "fail") -> DataFrame:
+    """Parse the delivered access log into ``<lake>/weblogs``. Fails on a malformed line
+    unless ``on_malformed='quarantine'``, which keeps them in ``<lake>/weblogs_quarantine``."""
+    lake = lake_dir or lake_home(spark)
     raw = read_table(spark, source_dir, "access_log")
     return ingest_weblogs(raw, f"{lake}/weblogs", on_malformed, f"{lake}/weblogs_quarantine")
 
 
-def run_weblog_ingest_files(spark: SparkSession, log_folder: str, lake_dir: str,
+def run_weblog_ingest_quarantine(spark: SparkSession, source_dir: str,
+                                 lake_dir: str | None = None) -> DataFrame:
+    """The same load for logs that are known to hold malformed lines: they are set aside."""
+    return run_weblog_ingest(spark, source_dir, lake_dir, "quarantine")
+
+
+def run_weblog_ingest_files(spark: SparkSession, source_dir: str, lake_dir: str | None = None,
                             on_malformed: str = "fail") -> DataFrame:
     """Parse a folder of raw log files into ``<lake>/weblogs`` (the shop's daily load).
 
     Fails on the first malformed line unless ``on_malformed='quarantine'``,
     which keeps malformed lines in ``<lake>/weblogs_quarantine``.
     """
-    raw = read_log_files(spark, log_folder)
-    return ingest_weblogs(raw, f"{lake_dir}/weblogs", on_malformed,
-                          f"{lake_dir}/weblogs_quarantine")
+    lake = lake_dir or lake_home(spark)
+    raw = read_log_files(spark, source_dir)
+    return ingest_weblogs(raw, f"{lake}/weblogs", on_malformed, f"{lake}/weblogs_quarantine")
 
 
 def parse_lines_with(raw: DataFrame, parser, schema: str, line_col: str = "line") -> DataFrame:
@@ -220,15 +214,10 @@ def parse_lines_with(raw: DataFrame, parser, schema: str, line_col: str = "line"
     rejects. It runs as an Arrow-batched Python UDF, the slow path: the
     built-in :func:`parse_lines` handles the combined format natively.
     """
-    udf = F.udf(parser, f"struct<{_ddl_to_struct(schema)}>", useArrow=True)
+    udf = F.udf(parser, schema, useArrow=True)
     return raw.withColumn("parsed", udf(F.col(line_col))).select("*", "parsed.*").drop("parsed")
 
 
-def _ddl_to_struct(schema: str) -> str:
-    fields = [f.strip().split(None, 1) for f in schema.split(",") if f.strip()]
-    return ",".join(f"{name}:{dtype}" for name, dtype in fields)
-
-
 def run_weblog_quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return quarantine_report(read_table(spark, source_dir, "access_log"))

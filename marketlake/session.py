@@ -70,9 +70,17 @@ def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
+def lake_home(spark: SparkSession) -> str:
+    """Where lake tables live unless a job is given another folder: the setting
+    ``spark.marketlake.home``, else a folder in the session's warehouse. Unlike
+    checkpoints it outlives the session."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return spark.conf.get("spark.marketlake.home", f"{warehouse.rstrip('/')}/marketlake")
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for the few local-only helpers (JDBC files)."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "ensure_utc", "checkpoint_root", "shared_dir", "local_path"]
+__all__ = ["build_session", "ensure_utc", "checkpoint_root", "shared_dir", "lake_home", "local_path"]

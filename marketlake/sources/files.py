@@ -18,19 +18,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder holding a committed dataset."""
-    fs, hpath, jvm = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return False
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+    """True when ``path`` is a folder that holds files or sub-folders of any layout."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    fs, hpath, _ = _fs_and_path(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return sorted(str(st.getPath().toString()) for st in fs.listStatus(hpath)
-                  if st.isFile() and st.getPath().getName().endswith(suffix))
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether the write of the dataset at ``path`` was finished."""
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def move_single_part(spark: SparkSession, written_folder: str, target_folder: str,

@@ -17,6 +17,7 @@ from marketlake.operators.range_join import join_points_to_ranges
 from marketlake.plans.geo import login_requests
 from marketlake.plans.weblog import WEBLOG_COLUMNS, parse_lines
 from marketlake.session import ensure_utc
+from marketlake.sources.files import exists
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -30,18 +31,6 @@ def _run(writer, checkpoint: str, trigger: dict | None):
     return query
 
 
-def _field(obj, name: str, default):
-    """A field of a progress report, whether given as an object or as a dict."""
-    return obj.get(name, default) if isinstance(obj, dict) else getattr(obj, name, default)
-
-
-def rows_dropped_by_watermark(query) -> int:
-    """Input rows the query's stateful operators dropped as too late, over this run."""
-    return sum(int(_field(op, "numRowsDroppedByWatermark", 0) or 0)
-               for progress in query.recentProgress
-               for op in _field(progress, "stateOperators", []))
-
-
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
@@ -129,7 +118,8 @@ def hourly_requests_stream(lines: DataFrame, table_path: str, checkpoint: str,
 
     Written by an exactly-once Parquet file sink; returns the hours closed so far.
     The number of lines dropped as too late in this run is appended to
-    ``table_path + '_late'`` (one row per run).
+    ``table_path + '_late'`` (one row per run): all lines of the hours that the watermark
+    has passed, counted by a second query without one, less those in the table.
     """
     spark = lines.sparkSession
     ensure_utc(spark)
@@ -140,10 +130,26 @@ def hourly_requests_stream(lines: DataFrame, table_path: str, checkpoint: str,
               .select(F.col("window.start").alias("hour"), "requests"))
     query = _run(hourly.writeStream.outputMode("append").format("parquet")
                  .option("path", table_path), checkpoint, trigger)
-    spark.createDataFrame([(str(query.runId), rows_dropped_by_watermark(query))],
-                          "run_id string, dropped_lines bigint") \
-        .write.mode("append").parquet(f"{table_path}_late")
-    return spark.read.parquet(table_path)
+
+    def count_all(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy(F.date_trunc("hour", "date_time").alias("hour"))
+         .agg(F.count(F.lit(1)).alias("requests"))
+         .write.mode("overwrite").parquet(_batch_folder(f"{table_path}_seen", batch_id)))
+
+    _run(requests.writeStream.foreachBatch(count_all), f"{checkpoint}_seen", trigger)
+    closed = spark.read.parquet(table_path)
+    progress = query.lastProgress
+    if progress is not None and progress.eventTime:
+        passed = F.lit(progress.eventTime["watermark"]).cast("timestamp")
+        seen = (read_batches(spark, f"{table_path}_seen")
+                .where(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= passed))
+        total = lambda df, column: df.agg(F.coalesce(F.sum(column), F.lit(0))).first()[0]
+        before = (total(spark.read.parquet(f"{table_path}_late"), "dropped_lines")
+                  if exists(spark, f"{table_path}_late") else 0)
+        dropped = total(seen, "requests") - total(closed, "requests") - before
+        spark.createDataFrame([(str(query.runId), dropped)], "run_id string, dropped_lines bigint") \
+            .write.mode("append").parquet(f"{table_path}_late")
+    return closed
 
 
 def conform_order_lines_stream(rows: DataFrame, sales_path: str, quarantine_path: str,

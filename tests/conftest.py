@@ -11,7 +11,8 @@ from marketlake.session import build_session
 def spark():
     session = build_session(
         app_name="marketlake-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "4", "spark.default.parallelism": "4"})
+        conf={"spark.sql.shuffle.partitions": "4", "spark.default.parallelism": "4",
+              "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="marketlake-test-lake-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-test-ckpt-"))

@@ -131,6 +131,14 @@ def test_forecast_follows_trend(spark):
         lines.append((m, 7, str(10 * m)))
     lines_df = spark.createDataFrame(lines, LINES)
     orders_df = spark.createDataFrame(orders_rows, "id long, order_datetime timestamp_ntz")
-    out = models.monthly_demand_forecast(lines_df, orders_df).first()
+    out = models.monthly_demand_forecast(lines_df, orders_df, as_of="2022-07-20").first()
     assert out.forecast_month == dt.date(2022, 7, 1)
     assert abs(out.forecast_units - 70.0) < 1e-9 and out.last_month_units == 60
+
+
+def test_forecast_ignores_the_month_under_way(spark):
+    lines = spark.createDataFrame([(m, 7, "60" if m < 7 else "1") for m in range(1, 8)], LINES)
+    orders = spark.createDataFrame([(m, dt.datetime(2022, m, 2)) for m in range(1, 8)],
+                                   "id long, order_datetime timestamp_ntz")
+    out = models.monthly_demand_forecast(lines, orders, as_of="2022-07-03").first()
+    assert abs(out.forecast_units - 60) < 1e-9

@@ -1,5 +1,6 @@
 """Lake loads, quality reports, CSV and JDBC round trips."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -95,7 +96,8 @@ def test_order_csv_export_round_trip(spark, data_root, scratch):
             written += [ln for ln in f.read_text().split("\n")[1:] if ln]
         rendered = [r.csv_line for r in lines.where(F.col("table_name") == name).collect()]
         if not any("\n" in r for r in rendered):
-            assert sorted(written) == sorted(rendered)
+            # Files tell empty text from null, rendered lines do not.
+            assert sorted(re.sub(r'(^|,)""(?=,|$)', r"\1", w) for w in written) == sorted(rendered)
 
 
 def test_jdbc_round_trip(spark, data_root):
@@ -121,3 +123,27 @@ def test_quarantine_law_on_odd_logs(spark, data_root):
     raw = read_table(spark, str(data_root / "odd"), "access_log")
     bad = sum(r.lines for r in weblog.quarantine_report(raw).collect())
     assert bad + weblog.requests(raw).count() == raw.count()
+
+
+def test_existing_batch_layout_is_not_created_again(spark, scratch):
+    lake = scratch / "batches"
+    (lake / "weblogs" / "batch=0").mkdir(parents=True)
+    ingest.create_lake_tables(spark, {"weblogs": schemas.WEBLOGS}, str(lake))
+    assert [p.name for p in (lake / "weblogs").iterdir()] == ["batch=0"]
+
+
+def test_line_break_ends_no_log_line(spark):
+    good = '1.2.3.4 - - [01/Jul/2022:00:00:00 +0000] "GET / HTTP/1.1" 007 5 "-" "x"'
+    raw = spark.createDataFrame([("f", good), ("f", good + "\r"), ("f", good + "\n")],
+                                "file_name string, line string")
+    assert weblog.requests(raw).count() == 1
+    from marketlake.plans import traffic
+    assert '" 007 5 ' in traffic.render_access_log(raw).first().rendered
+
+
+def test_csv_folder_types_are_inferred(spark, scratch):
+    (scratch / "csv").mkdir()
+    (scratch / "csv" / "t.csv").write_text('id,name,price,day\n1,"a ""b""\nc",2.50,2022-01-02\n2,,3.00,\n')
+    out = ingest.run_csv_folder_load(spark, str(scratch / "csv"), str(scratch / "lake"), tables="t")
+    assert [(r.column_name, r.data_type, r.rows, r.nulls) for r in out.collect()] == [
+        ("id", "int", 2, 0), ("name", "string", 2, 1), ("price", "double", 2, 0), ("day", "date", 2, 1)]

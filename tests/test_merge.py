@@ -35,3 +35,13 @@ def test_versions_accumulate(spark, scratch):
     assert latest_version(spark, root) == 1
     assert rows(table, "id", "status") == [(1, "COMPLETED"), (3, "COMPLETED")]
     assert rows(spark.read.parquet(f"{root}/version=0"), "id", "status") == [(1, "PENDING")]
+
+
+def test_pending_never_replaces_a_final_status(spark, scratch):
+    root = str(scratch / "late")
+    done = spark.createDataFrame([(1, T0, 7, Decimal("5.00"), "COMPLETED")], SCHEMA)
+    old = spark.createDataFrame([(1, T0, 7, Decimal("5.00"), "PENDING")], SCHEMA)
+    apply_order_export(spark, root, done)
+    (scratch / "late" / "version=1").mkdir()  # a write that broke off
+    assert rows(apply_order_export(spark, root, old), "id", "status") == [(1, "COMPLETED")]
+    assert latest_version(spark, root) == 2

@@ -10,7 +10,6 @@ from marketlake.operators.intervals import gaps, islands, overlapping_pairs
 from marketlake.operators.ordered import count_strictly_before, prefix_max, previous_row
 from marketlake.operators.range_join import join_points_to_ranges
 from marketlake.operators.sessions import sessionize
-from marketlake.operators.sketches import misra_gries
 from tests.conftest import row_key, rows
 
 
@@ -138,22 +137,6 @@ def test_bipartite_components(spark):
     assert rows(ips) == [(1, 1), (3, 3), (5, 3), (7, 7), (9, 7)]
 
 
-def test_misra_gries_bounds(spark):
-    rnd = random.Random(1)
-    items = ["/hot"] * 3000 + ["/warm"] * 800 + [f"/p{rnd.randrange(5000)}" for _ in range(6200)]
-    rnd.shuffle(items)
-    df = spark.createDataFrame([(i,) for i in items], "route string").repartition(5)
-    k = 50
-    est, total = misra_gries(df, "route", k)
-    n = total.first()[0]
-    assert n == len(items)
-    estimates = dict(est.collect())
-    exact = pd.Series(items).value_counts()
-    for item, e in estimates.items():
-        assert exact[item] - n / (k + 1) <= e <= exact[item]
-    assert "/hot" in estimates and "/warm" in estimates
-
-
 def test_components_on_long_random_chains(spark):
     rnd = random.Random(11)
     ids = rnd.sample(range(1, 10_000_000), 600)

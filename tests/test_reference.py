@@ -14,6 +14,8 @@ import pytest
 from marketlake.jobs import JOBS
 from marketlake.plans.reference import reference_names, reference_sql
 
+# The delivered logs hold malformed lines, which stop the job unless set aside.
+ARGS = {"weblog_ingest": {"on_malformed": "quarantine"}}
 NAMES = [n for n in reference_names() if n in JOBS]
 
 
@@ -50,7 +52,7 @@ def tables(request, data_root):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, tables, name):
     folder, con = tables
-    result = JOBS[name](spark, folder)
+    result = JOBS[name](spark, folder, **ARGS.get(name, {}))
     got = _sorted(result.collect())
     cur = con.execute(reference_sql(name))
     assert [d[0] for d in cur.description] == result.columns

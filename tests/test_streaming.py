@@ -107,3 +107,16 @@ def test_hourly_watermark_drops_late_lines(spark, scratch):
     assert got[1] == 1 and got[2] == 1 and got[3] == 1 and got[10] == 1
     late = spark.read.parquet(str(out / "hourly") + "_late")
     assert late.count() == 3 and sum(r.dropped_lines for r in late.collect()) == 1
+
+
+def test_every_late_line_is_counted(spark, scratch):
+    landing, out = scratch / "landing", scratch / "out"
+    def run():
+        return jobs.hourly_requests_stream(log_file_stream(spark, str(landing)),
+                                           str(out / "hourly"), str(out / "ck"), lateness="1 hour")
+    _land(landing, "a.log", [_line("1.0.0.1", 1, h, "/") for h in (1, 10)])
+    run()
+    _land(landing, "b.log", [_line("1.0.0.1", 1, 2, "/")] * 5 + [_line("1.0.0.1", 1, 14, "/")])
+    run()
+    late = spark.read.parquet(str(out / "hourly") + "_late")
+    assert sum(r.dropped_lines for r in late.collect()) == 5
