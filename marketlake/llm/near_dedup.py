@@ -84,31 +84,47 @@ def signed_set(text: pd.Series) -> pd.DataFrame:
                          "bands": pd.Series(bands, dtype=object)})
 
 
-def may_link(a: str, b: str, percent: int) -> Column:
-    """Whether the sequences that two candidates share with anyone allow a link."""
-    most = F.least(f"{a}.common", f"{b}.common")
-    return 100 * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
+def may_link(percent: int, most: Column | None = None) -> Column:
+    """Whether candidates a and b, which share ``most`` sequences at most, can be linked.
+    No more are shared than either has in common with anyone."""
+    most = F.least("a.common", "b.common") if most is None else most
+    return 100 * most >= percent * (F.col("a.n") + F.col("b.n") - most)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+    """(a, b, both, linked): for each pair the size of the overlap of their whole sets, and
+    whether it is large enough."""
     side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[int, np.ndarray] = {}
         for batch in batches:
-            keep = []
+            overlap, linked = [], []
             for a, b, text_a, text_b in batch.itertuples(index=False, name=None):
                 if len(known) > 200:
                     known.clear()
                 x = known[a] if a in known else known.setdefault(a, word_set(text_a))
                 y = known[b] if b in known else known.setdefault(b, word_set(text_b))
                 both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.loc[keep, ["a", "b"]]
+                overlap.append(both)
+                linked.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield batch[["a", "b"]].assign(both=overlap, linked=linked)
 
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-            .mapInPandas(compare, "a long, b long"))
+            .mapInPandas(compare, "a long, b long, both long, linked boolean"))
+
+
+def with_hub(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """Add ``hub``, of those each member was compared with the one that most others were
+    too, and ``inside``, the sequences shared with it."""
+    popular = compared.groupBy("b").agg(F.count(F.lit(1)).alias("times"))
+    itself = (members.select("node", "n").distinct().join(popular, F.col("node") == F.col("b"))
+              .select(F.col("node").alias("a"), F.col("node").alias("b"), F.col("n").alias("both")))
+    hubs = (compared.select("a", "b", "both").union(itself).join(popular, "b")
+            .groupBy(F.col("a").alias("node"))
+            .agg(F.max_by(F.struct(F.col("b").alias("hub"), F.col("both").alias("inside")),
+                          F.struct("times", "b")).alias("h")))
+    return members.join(hubs.select("node", "h.*"), "node", "left")
 
 
 def candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -157,23 +173,28 @@ def links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .agg(F.min(F.struct(F.col("n") - F.col("common"), "node", "n", "common")).alias("hub"))
             .select("key", "hub.*"))
     spokes = (members.alias("a").join(hubs.alias("b"), "key")
-              .where((F.col("a.node") != F.col("b.node")) & may_link("a", "b", percent))
+              .where((F.col("a.node") != F.col("b.node")) & may_link(percent))
               .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    first = stored(verified(spokes, texts, percent), "near-links")
+    compared = stored(verified(spokes, texts, percent), "near-compared")
+    first = compared.where("linked").select("a", "b")
 
     members = (members.join(connected(first), "node", "left")
                .withColumn("part", F.coalesce("part", "node")))
     open_keys = members.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y"))
-    rest = (members.join(open_keys.where("x < y").select("key"), "key")
+    rest = (with_hub(members, compared).join(open_keys.where("x < y").select("key"), "key")
             .join(nodes.select("node", "bands"), "node"))
+    # What two members of one hub share lies either inside the hub or outside of it.
+    outside = F.least(F.col("a.common") - F.col("a.inside"), F.col("b.common") - F.col("b.inside"))
+    most = F.when(F.col("a.hub") == F.col("b.hub"), F.least("a.inside", "b.inside") + outside)
     # A pair that shares several bands is taken in the first of them only.
     first_band = F.array_position(
         F.zip_with("a.bands", "b.bands", lambda x, y: x == y), F.lit(True)) == F.col("a.band") + 1
     pairs = (rest.alias("a").join(rest.alias("b"), "key")
              .where((F.col("a.node") < F.col("b.node")) & (F.col("a.part") != F.col("b.part"))
-                    & may_link("a", "b", percent) & first_band)
+                    & may_link(percent, F.coalesce(most, F.least("a.common", "b.common")))
+                    & first_band)
              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
-    return first.union(verified(pairs, texts, percent))
+    return first.union(verified(pairs, texts, percent).where("linked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
