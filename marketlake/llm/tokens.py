@@ -17,7 +17,8 @@ BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the blanks before it. A blank after a visible character always begins a
 #: new token, so the ids of these pieces, end to end, are those of the whole text.
 PIECE = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
-KNOWN_PIECES = 1_000_000
+#: Bounds the memory of a Python worker to some 100 MB.
+KNOWN_PIECES = 400_000
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
