@@ -32,6 +32,8 @@ Q = 8
 EDITS = 0.05
 BLOCK_BYTES = 8_000_000
 FILTER_BITS = 24
+#: Long texts are searched in overlapping parts of at least this size.
+PART_BYTES = 1 << 16
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: ASCII characters that only separate words.
 MARKS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -78,6 +80,8 @@ class Passages:
         self.item, self.place = item[order], place[order]
         self.gram, self.first = np.unique(gram[order], return_index=True)
         self.last = np.r_[self.first[1:], len(gram)]
+        # No occurrence is longer than this.
+        self.reach = int((size + self.budget).max())
         self.known = np.zeros(1 << FILTER_BITS, bool)
         self.known[places(self.gram)] = True
 
@@ -94,9 +98,19 @@ class Passages:
 
     def find(self, data: bytes) -> Iterator[tuple]:
         """(item_id, first character, edits) of the passages in ``data``."""
+        best: dict[int, tuple[int, int]] = {}
+        step = max(PART_BYTES, self.reach)
+        for at in range(0, len(data), step):
+            for i, (edits, start) in self.find_in_part(data[at:at + step + self.reach]).items():
+                best[i] = min(best.get(i, (edits, at + start)), (edits, at + start))
+        for i, (edits, start) in best.items():
+            yield self.ids[i], start, edits
+
+    def find_in_part(self, data: bytes) -> dict[int, tuple[int, int]]:
+        """Per passage found: fewest edits and first character."""
         at, item, place = self.hits(data)
         if not len(at):
-            return
+            return {}
         # A band is twice as wide as the budget and starts one budget after the last.
         step = self.budget[item] + 1
         band = (at - place + self.size[item]) // step
@@ -113,9 +127,9 @@ class Passages:
             edits = 0 if exact >= 0 else edit_distance(
                 np.frombuffer(self.texts[i], np.uint8), np.frombuffer(region, np.uint8))
             if edits <= k:
-                best[i] = min(best.get(i, (edits, start)), (edits, start + max(exact, 0)))
-        for i, (edits, start) in best.items():
-            yield self.ids[i], start, edits
+                place = (edits, start + max(exact, 0))
+                best[i] = min(best.get(i, place), place)
+        return best
 
 
 def blocks(benchmark: DataFrame, edits: float) -> Iterator[Passages]:

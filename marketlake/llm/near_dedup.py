@@ -43,6 +43,8 @@ PERCENT = 85
 BANDS, BAND_ROWS = 32, 4
 RING_BITS = 22
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
+#: Sets, and sequences in them, that a task keeps while it compares pairs.
+KNOWN_SETS, KNOWN_SEQUENCES = 200, 10_000_000
 
 
 @lru_cache(maxsize=1)
@@ -98,13 +100,18 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[int, np.ndarray] = {}
+
+        def set_of(node: int, text: str) -> np.ndarray:
+            if node not in known:
+                if len(known) > KNOWN_SETS or sum(map(len, known.values())) > KNOWN_SEQUENCES:
+                    known.clear()
+                known[node] = word_set(text)
+            return known[node]
+
         for batch in batches:
             overlap, linked = [], []
             for a, b, text_a, text_b in batch.itertuples(index=False, name=None):
-                if len(known) > 200:
-                    known.clear()
-                x = known[a] if a in known else known.setdefault(a, word_set(text_a))
-                y = known[b] if b in known else known.setdefault(b, word_set(text_b))
+                x, y = set_of(a, text_a), set_of(b, text_b)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 overlap.append(both)
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))

@@ -10,7 +10,7 @@ window over it also starts in a document with a smaller ``doc_id``.
 2. Only windows whose key may occur in two documents are grouped, by the hash of
    all their words. Each partition first settles what it can on its own: of the
    windows that share a hash there, only those of the smallest document take part
-   in the shuffle. A passage in every document therefore sends one row per task.
+   in the shuffle. A passage in every document therefore sends few rows per task.
 
 Rows are told apart by (doc_id, text): repeated rows give the same result each,
 and none of them removes words of another. A null ``doc_id`` comes after all
@@ -33,6 +33,8 @@ from marketlake.llm.words import sequence_hashes, word_hashes
 WINDOW = 13
 KEY_WORDS = 5
 LAST = (1 << 63) - 1
+#: Windows that a task settles at a time, which bounds its memory.
+SETTLED_WINDOWS = 8_000_000
 
 
 def window_keys(words: np.ndarray, window: int) -> np.ndarray:
@@ -53,6 +55,23 @@ def same_text(data: bytes) -> int:
     return zlib.crc32(data) & 0xFFFF
 
 
+def settled(found: list[tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
+    """From (hash, document, place) of windows: those of a later document than another one
+    with the same hash are ``done``, the others must meet the rest of the corpus."""
+    key, doc, place = map(np.concatenate, zip(*found))
+    order = np.lexsort((doc, key))
+    key, doc, place = key[order], doc[order], place[order]
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    least = np.repeat(doc[first], np.diff(np.r_[first, len(key)]))
+    done = doc > least
+    # Settled rows are spread by their place instead of gathering under a common window.
+    key = np.where(done, place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), key)
+    for at in range(0, len(key), 100_000):
+        cut = slice(at, at + 100_000)
+        yield pd.DataFrame({"key": key[cut].view(np.int64), "doc": doc[cut],
+                            "place": place[cut], "done": done[cut]})
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc, mark, starts): per document, where its repeated windows begin."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -66,30 +85,20 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = RepeatSketch(*shared.value)
-        hashes, ids, places = [], [], []
+        found, n = [], 0
         for batch in batches:
             for doc, text in zip(batch["doc"].array, batch["text"].array):
                 data = (text or "").encode()
                 words = word_hashes(data)
                 start = np.flatnonzero(known.repeated(window_keys(words, window)))
-                if len(start):
-                    hashes.append(sequence_hashes(words, window)[start])
-                    ids.append(np.full(len(start), doc, np.int64))
-                    places.append((start << 16) | same_text(data))
-        if not hashes:
-            return
-        key, doc, place = map(np.concatenate, (hashes, ids, places))
-        order = np.lexsort((doc, key))
-        key, doc, place = key[order], doc[order], place[order]
-        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        least = np.repeat(doc[first], np.diff(np.r_[first, len(key)]))
-        done = doc > least
-        # Settled rows are spread by their place instead of gathering under a common window.
-        key = np.where(done, place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), key)
-        for at in range(0, len(key), 100_000):
-            cut = slice(at, at + 100_000)
-            yield pd.DataFrame({"key": key[cut].view(np.int64), "doc": doc[cut],
-                                "place": place[cut], "done": done[cut]})
+                found.append((sequence_hashes(words, window)[start],
+                              np.full(len(start), doc, np.int64), (start << 16) | same_text(data)))
+                n += len(start)
+                if n > SETTLED_WINDOWS:
+                    yield from settled(found)
+                    found, n = [], 0
+        if n:
+            yield from settled(found)
 
     found = (docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text")
              .mapInPandas(settle, "key long, doc long, place long, done boolean"))

@@ -49,7 +49,9 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
-def test_repeated_passages_against_brute_force(docs, empty):
+@pytest.mark.parametrize("settled_windows", [50, 8_000_000])
+def test_repeated_passages_against_brute_force(docs, empty, monkeypatch, settled_windows):
+    monkeypatch.setattr(substrings, "SETTLED_WINDOWS", settled_windows)
     order = lambda i: (i is None, i or 0)
     first = {}
     for doc, t, _ in ROWS:
@@ -85,6 +87,15 @@ def test_benchmark_passages_with_edits(spark, docs, empty):
     assert decontaminate.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_passages_in_parts_of_long_texts():
+    passage = SHARED[:150].encode()
+    block = decontaminate.Passages([7], [passage], 0.05)
+    long = decontaminate.plain(LONG)
+    for at in (0, decontaminate.PART_BYTES - 70, decontaminate.PART_BYTES + 1, len(long)):
+        assert list(block.find(long[:at] + passage + long[at:])) == [(7, at, 0)]
+    assert list(block.find(long)) == [] and list(block.find(b"")) == []
+
+
 def test_language_spans(spark, empty):
     english, spanish = "the house is with the other things", "los perros estaban jugando ayer"
     rows = [(k, " ".join(random.sample(t.split(), 5)), lang)
