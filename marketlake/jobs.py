@@ -21,8 +21,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans import (baskets, catalog, customers, exports, geo, ingest, iprange, models,
-                              orders, reports, sales, traffic, weblog)
+from marketlake.plans import (baskets, catalog, customers, exports, geo, history, ingest, iprange,
+                              journeys, models, orders, recommend, reports, sales, sql_reports,
+                              traffic, weblog)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -102,6 +103,14 @@ JOBS: dict[str, Job] = {
     "frequent_itemsets": baskets.run_frequent_itemsets,
     "association_rules": baskets.run_association_rules,
     "monthly_demand_forecast": models.run_monthly_demand_forecast,
+    "customer_history": history.run_customer_history,
+    "order_buyer_at_purchase": history.run_order_buyer_at_purchase,
+    "visitor_flow": journeys.run_visitor_flow,
+    "product_views_and_sales": journeys.run_product_views_and_sales,
+    "login_country_jumps": journeys.run_login_country_jumps,
+    "product_recommendations": recommend.run_product_recommendations,
+    "sql_report": sql_reports.run_sql_report,
+    "table_profile": ingest.run_table_profile,
     "products_never_sold": catalog.run_products_never_sold,
     "inventory_stock_value": catalog.run_inventory_stock_value,
     "price_deviation": catalog.run_price_deviation,

@@ -5,7 +5,7 @@ delivered tables (registered as views under their names), what the job
 returns. Shared fragments are written once and substituted for tokens:
 ``@parsed`` (every access-log line parsed, with its failure reason),
 ``@requests`` (the well-formed lines only) and ``@qty`` (the converted
-order-line quantity).
+order-line quantity) and ``@customer_history`` (the states of every customer).
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ def reference_sql(name: str) -> str:
     """Complete DuckDB SQL for job ``name``."""
     text = _fragment(name)
     parsed = f"({_fragment('weblog_parse')})"
+    text = text.replace("@customer_history", f"({_fragment('customer_history')})")
     return (text.replace("@requests", f"(SELECT * FROM {parsed} WHERE reason IS NULL)")
             .replace("@parsed", parsed)
             .replace("@qty", QUANTITY_SQL))

@@ -1,6 +1,9 @@
-"""The best-sellers report written as Spark SQL over temporary views.
+"""Reports written as Spark SQL: any query text over the lake tables, and the best sellers.
 
-Equivalent to :func:`marketlake.plans.reports.popular_products_by_customer`,
+:func:`sql_report` runs a caller's text, which sees the lake tables under the shop's names
+(``order``, ``sales``, ``product`` and so on) and takes its parameters as values.
+
+The best-sellers text is equivalent to :func:`marketlake.plans.reports.popular_products_by_customer`,
 for teams that keep report logic as SQL text: the inputs are registered as
 views, the report size is a named parameter (``LIMIT :n``), and the IP-range
 lookup explodes ranges over address bins in SQL so the join stays an
@@ -11,9 +14,26 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from marketlake import schemas
+from marketlake.plans.ingest import conversions_for
+from marketlake.plans.reports import DEFAULT_N, DEFAULT_RUN_DATE, publish, validate_n
+from marketlake.sources.tables import read_table
 
-from marketlake.plans.reports import DEFAULT_N, validate_n
+#: Products with most different buyers in a period.
+PRODUCT_BUYERS_SQL = """
+SELECT b.product_id, p.name, b.buyers
+FROM (SELECT s.product_id, count(DISTINCT o.customer_document_number) AS buyers
+      FROM `order` o JOIN sales s ON s.order_id = o.id
+      WHERE o.order_datetime >= CAST(:from_date AS TIMESTAMP_NTZ)
+        AND o.order_datetime < CAST(:to_date AS TIMESTAMP_NTZ)
+      GROUP BY s.product_id) b
+JOIN (SELECT id, min(name) AS name FROM product GROUP BY id) p ON p.id = b.product_id
+WHERE b.buyers > 0
+ORDER BY b.buyers DESC, b.product_id
+LIMIT :n
+"""
 
 POPULAR_PRODUCTS_BY_CUSTOMER_SQL = """
 WITH login_ips AS (
@@ -66,3 +86,28 @@ def popular_products_by_customer_sql(requests: DataFrame, ranges: DataFrame, lin
         df.createOrReplaceTempView(view)
         views[name] = view
     return spark.sql(POPULAR_PRODUCTS_BY_CUSTOMER_SQL.format(**views), args={"n": n})
+
+
+def sql_report(tables: dict[str, DataFrame], text: str, parameters: dict) -> DataFrame:
+    """The rows of ``text``. ``tables`` are temporary views while it is analysed, so their
+    names replace views of the same name in the session."""
+    spark = next(iter(tables.values())).sparkSession
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    try:
+        return spark.sql(text, args=parameters)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+
+
+def run_sql_report(spark: SparkSession, source_dir: str, text: str = PRODUCT_BUYERS_SQL,
+                   report: str = "product_buyers", run_date: str = DEFAULT_RUN_DATE,
+                   lake_dir: str | None = None, report_dir: str | None = None,
+                   **parameters) -> DataFrame:
+    """Run ``text`` over the lake tables and publish its rows as the dated report ``report``."""
+    if text == PRODUCT_BUYERS_SQL:
+        parameters = {"from_date": "2022-05-01", "to_date": "2022-08-01", "n": DEFAULT_N} | parameters
+    tables = {lake: read_table(spark, source_dir, name).withColumns(conversions_for(name))
+              for name, lake in schemas.SOURCE_TO_LAKE.items()}
+    return publish(spark, report, sql_report(tables, text, parameters), run_date, lake_dir, report_dir)
