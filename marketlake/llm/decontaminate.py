@@ -127,8 +127,8 @@ class Passages:
             edits = 0 if exact >= 0 else edit_distance(
                 np.frombuffer(self.texts[i], np.uint8), np.frombuffer(region, np.uint8))
             if edits <= k:
-                place = (edits, start + max(exact, 0))
-                best[i] = min(best.get(i, place), place)
+                here = (edits, start + max(exact, 0))
+                best[i] = min(best.get(i, here), here)
         return best
 
 
