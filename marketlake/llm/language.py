@@ -179,7 +179,8 @@ def identify(text: Column, model: Model, penalty: float = PENALTY) -> Column:
         return pd.DataFrame(rows, columns=["lang", "score", "spans"])
 
     kind = "lang string, score double, spans array<struct<first:long,words:long,lang:string>>"
-    return F.pandas_udf(label, kind)(text)
+    # Not repeated by filters on its result, as deterministic functions are.
+    return F.pandas_udf(label, kind).asNondeterministic()(text)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -156,6 +156,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
              for t, (n, gone, kept, left) in zip(text, found)],
             columns=["n_words", "n_removed", "kept_sha256", "text"])
 
+    # Not repeated by filters on its results, as deterministic functions are.
+    cut = cut.asNondeterministic()
     results = ("n_words", "n_removed", "kept_sha256")
     return (rows.join(starts, ["doc", "mark"], "left")
             .select("row", cut("row.text", "starts").alias("cut"))
