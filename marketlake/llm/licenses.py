@@ -1,8 +1,8 @@
 """Licences named or quoted in texts, recognised sentence by sentence.
 
 Sentences are brought to one form: lower-case letters and digits with single spaces.
-Each is mapped to the identifier of a known licence sentence, if it is one. The
-identifiers of a document, in order, are then matched against ``RULES``; the first rule
+Each yields the identifiers of the licences it names and of the known licence sentences
+it holds. The identifiers of a document, in order, are then matched against ``RULES``; the first rule
 that fits takes its sentences away, so that a full licence text is not also reported as
 the shorter ones it contains.
 
@@ -16,13 +16,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+#: Names and version of the GNU licences.
+GNU = {
+    "AGPL-3.0": ("affero general public license|agpl", "3"),
+    "LGPL-2.0": ("(library|lesser) general public license|lgpl", "2(?! 1)"),
+    "LGPL-2.1": ("lesser general public license|lgpl", "2 1"),
+    "LGPL-3.0": ("lesser general public license|lgpl", "3"),
+    "GPL-2.0": ("general public license|gpl", "2"),
+    "GPL-3.0": ("general public license|gpl", "3"),
+}
+#: What follows a version when later ones may be chosen as well.
+LATER = r"( 0)?( of the license)? or( at your option)?( any)? later\b"
+
+
+def gnu_name(name: str, version: str) -> str:
+    """The version stands after the name or its publisher, or before the name."""
+    publisher = r"( as published by the free software foundation( inc)?)?"
+    return (rf"((gnu )?({name}){publisher}( either)?( version)? ?v?{version}"
+            rf"|(either )?version {version}( 0)? of the (gnu )?({name}){publisher})\b")
+
+
 #: How texts name a licence, as patterns over the common form.
 NAMES = {
-    "AGPL-3.0": r"(gnu )?(affero general public license|agpl)( version)? ?v?3",
-    "LGPL-2.1": r"(gnu )?(lesser general public license|lgpl)( version)? ?v?2 1",
-    "LGPL-3.0": r"(gnu )?(lesser general public license|lgpl)( version)? ?v?3",
-    "GPL-2.0": r"(gnu )?(general public license|gpl)( version)? ?v?2",
-    "GPL-3.0": r"(gnu )?(general public license|gpl)( version)? ?v?3",
+    **{f"{key}-or-later": gnu_name(*gnu) + LATER for key, gnu in GNU.items()},
+    **{key: rf"{gnu_name(*gnu)}(?!{LATER})" for key, gnu in GNU.items()},
     "Apache-2.0": r"apache( software)?( license)?( version)? ?v?2 0",
     "MPL-2.0": r"(mozilla public license|mpl)( version)? ?v?2 0",
     "EPL-2.0": r"(eclipse public license|epl)( version)? ?v?2 0",
@@ -39,7 +56,9 @@ NAMES = {
     "CC-BY-4.0": r"(cc by|creative commons attribution) 4 0",
 }
 GRANTED = (r"\b(licen[cs]ed|released|distributed|published|available|provided|redistribute it"
-           r"( and or modify it)?) under (the )?(terms of )?(the )?(a )?")
+           r"|modify it) under (the )?(terms (and conditions )?of )?(the )?(a )?")
+#: Licences named between the grant and another one, as in "under the MIT or Apache License 2.0".
+OTHERS = rf"(({'|'.join(NAMES.values())})( \w+){{0,3}}? (and|or) (the )?){{0,5}}"
 
 #: Sentences of the common licence texts, by the words that tell them apart.
 SENTENCES = {
@@ -54,7 +73,7 @@ SENTENCES = {
     "bsd-as-is": r"this software is provided by the .*as is",
     "apache-comply": r"you may not use this file except in compliance with the license",
     "unlicense-domain": r"this is free and unencumbered software released into the public domain",
-    "gpl-later": r"either version \d( \d)? of the license or at your option any later version",
+    "gpl-later": r"either version \d( \d)?( of the license)? or at your option any later version",
     "no-warranty": r"without even the implied warranty of merchantability",
     "all-rights-reserved": r"\ball rights reserved$",
 }
@@ -70,7 +89,7 @@ RULES = [
     ("Unlicense", ["unlicense-domain"]),
     *((name, [f"named-{name}", "apache-comply"]) for name in ["Apache-2.0"]),
     *((f"{name}-or-later", [f"named-{name}", "gpl-later"])
-      for name in NAMES if "GPL" in name),
+      for name in GNU),
     *((name, [f"named-{name}"]) for name in NAMES),
     ("Proprietary", ["all-rights-reserved"]),
 ]
@@ -80,20 +99,20 @@ HINT = r"(?i)licen[cs]|copyright|permission|redistribut|warrant|as is|rights res
 
 def sentences(text: Column) -> Column:
     """The sentences that may be about licences, in common form."""
-    cut = F.split(text, r"(?<=[.!?;:])\s+|\n\s*\n")
-    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))
+    # "... by the Free Software Foundation; either version 2 ..." is one sentence.
+    cut = F.split(text, r"(?<=[.!?:])\s+|(?<=;)\s+(?!\W*(either|version)\b)|\n\s*\n")
+    later = lambda s: F.regexp_replace(s, r"(\d)\+", "$1 or later")
+    plain = lambda s: F.trim(F.regexp_replace(F.lower(later(s)), r"[^\p{L}\p{N}]+", " "))
     return F.transform(F.filter(cut, lambda s: s.rlike(HINT)), plain)
 
 
-def identifier(sentence: Column) -> Column:
-    """The known licence sentence that this is, or null."""
-    found = F.when(F.lit(False), F.lit(""))
-    for name, pattern in SENTENCES.items():
-        found = found.when(sentence.rlike(pattern), name)
-    for name, pattern in NAMES.items():
-        found = found.when(
-            sentence.rlike(rf"({GRANTED}|spdx license identifier ){pattern}\b"), f"named-{name}")
-    return found
+def identifiers(sentence: Column) -> Column:
+    """The licences that a sentence names, then the known licence sentences it holds."""
+    start = rf"({GRANTED}|spdx license identifier )"
+    named = F.array(*[F.when(sentence.rlike(rf"{start}{OTHERS}({pattern})\b"), f"named-{name}")
+                      for name, pattern in NAMES.items()])
+    known = F.array(*[F.when(sentence.rlike(pattern), name) for name, pattern in SENTENCES.items()])
+    return F.array_compact(F.when(sentence.rlike(start), F.concat(named, known)).otherwise(known))
 
 
 def matched(identifiers: Column) -> Column:
@@ -114,7 +133,7 @@ def matched(identifiers: Column) -> Column:
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
-    known = F.filter(F.transform(sentences(F.col("text")), identifier), lambda i: i.isNotNull())
+    known = F.flatten(F.transform(sentences(F.col("text")), identifiers))
     # The cheap test on the whole text comes first: most texts mention no licence.
     return (docs.where(F.col("text").rlike(HINT)).select("doc_id", known.alias("sentences"))
             .where(F.size("sentences") > 0)

@@ -162,6 +162,33 @@ def test_licences(spark):
         1: ["MIT"], 2: ["Apache-2.0"], 3: ["BSD-2-Clause"]}
 
 
+def licences_of(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licenses.find_licenses(rows).collect()}
+    return [found.get(k) for k in range(len(texts))]
+
+
+def test_gnu_notices(spark):
+    notice = ("# This program is free software{} you can redistribute it and/or modify\n# it under the terms of "
+              "the GNU {}General Public License as published by\n# the Free Software Foundation{} {}.\n#\n"
+              "# It is distributed WITHOUT ANY WARRANTY; without even the implied warranty of\n# MERCHANTABILITY.")
+    later = "either version {} of the License, or\n# (at your option) any later version"
+    assert licences_of(spark, [
+        notice.format(":", "", ",", later.format(3)),
+        notice.format(";", "", ";", later.format(2)),
+        notice.format(";", "Lesser ", ";", later.format(2.1)),
+        notice.format(";", "Library ", ";", later.format(2)),
+        notice.format(":", "Lesser ", ",", later.format(3)),
+        notice.format(":", "Affero ", ",", later.format(3)),
+        notice.format(":", "", ",", "version 3 of the License"),
+        notice.format(";", "", ";", "either version 2, or (at your option)\n# any later version"),
+        "Distributed under the terms of version 2 of the GNU General Public License.",
+        "Released under the GPLv2+ or the MIT License.",
+    ]) == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["LGPL-2.1-or-later"], ["LGPL-2.0-or-later"],
+           ["LGPL-3.0-or-later"], ["AGPL-3.0-or-later"], ["GPL-3.0"], ["GPL-2.0-or-later"], ["GPL-2.0"],
+           ["GPL-2.0-or-later", "MIT"]]
+
+
 def test_url_verdicts(spark):
     urls = ["http://A.bad.net/x", "https://example.net/en/1?q", "http://friend.com/a", "http://spam.com/b",
             "http://ok.org/fr/1", None, "no url", "http://bad.net"]
