@@ -47,6 +47,7 @@ NAMES = {
     "BSD-3-Clause": r"((new|modified|revised|(3|three) clause) bsd|bsd (3|three) clause)",
     "MIT": r"(mit|expat)( license)?",
     "ISC": r"isc( license)?",
+    "Unlicense": r"unlicense",
     "CC0-1.0": r"(creative commons zero|cc0)( 1 0)?",
     "CC-BY-NC-SA-4.0": r"(cc|creative commons) by nc sa 4 0",
     "CC-BY-NC-ND-4.0": r"(cc|creative commons) by nc nd 4 0",
@@ -99,8 +100,9 @@ HINT = r"(?i)licen[cs]|copyright|permission|redistribut|warrant|as is|rights res
 
 def sentences(text: Column) -> Column:
     """The sentences that may be about licences, in common form."""
-    # "... by the Free Software Foundation; either version 2 ..." is one sentence.
-    cut = F.split(text, r"(?<=[.!?:])\s+|(?<=;)\s+(?!\W*(either|version)\b)|\n\s*\n")
+    # "... by the Free Software Foundation; either version 2 ..." is one sentence, and an SPDX
+    # tag stays with its value.
+    cut = F.split(text, r"(?<=[.!?:])(?<!(?i:license-identifier)\s?:)\s+|(?<=;)\s+(?!\W*(either|version)\b)|\n\s*\n")
     later = lambda s: F.regexp_replace(s, r"(\d)\+", "$1 or later")
     plain = lambda s: F.trim(F.regexp_replace(F.lower(later(s)), r"[^\p{L}\p{N}]+", " "))
     return F.transform(F.filter(cut, lambda s: s.rlike(HINT)), plain)

@@ -189,6 +189,15 @@ def test_gnu_notices(spark):
            ["GPL-2.0-or-later", "MIT"]]
 
 
+def test_spdx_tags(spark):
+    tags = {"MIT": ["MIT"], "Apache-2.0": ["Apache-2.0"], "BSD-3-Clause": ["BSD-3-Clause"],
+            "GPL-2.0-only": ["GPL-2.0"], "GPL-3.0-or-later": ["GPL-3.0-or-later"], "LGPL-2.1+": ["LGPL-2.1-or-later"],
+            "CC-BY-SA-4.0": ["CC-BY-SA-4.0"], "Unlicense": ["Unlicense"], "(MIT OR Apache-2.0)": ["Apache-2.0", "MIT"],
+            "GPL-2.0-or-later OR MIT": ["GPL-2.0-or-later", "MIT"]}
+    texts = [f"#!/bin/sh\n# SPDX-License-Identifier: {tag}\nset -e\n" for tag in tags]
+    assert licences_of(spark, texts) == list(tags.values())
+
+
 def test_url_verdicts(spark):
     urls = ["http://A.bad.net/x", "https://example.net/en/1?q", "http://friend.com/a", "http://spam.com/b",
             "http://ok.org/fr/1", None, "no url", "http://bad.net"]
