@@ -213,3 +213,17 @@ def test_url_verdicts(spark):
     html = '<a class="x" href="//Other.org/p">o</a> <a href=\'https://b.com?x\'>b</a> <a href="/own">x</a>'
     found = url_filter.page_links(spark.createDataFrame([("http://a.com/", html)], "url string, html string"))
     assert sorted(found.collect()) == [("a.com", "b.com"), ("a.com", "other.org")]
+
+
+def test_trust_and_distrust_spread_over_page_links(spark):
+    linked = {"ok.org/fr/": ["friend.com"], "friend.com/": ["second.com"], "second.com/": [], "spam.com/": ["bad.net"],
+              "farm.com/": ["spam.com"], "bad.net/": ["victim.com"], "victim.com/": [], "alone.com/": []}
+    pages = spark.createDataFrame(
+        [(k, f"http://{url}", "".join(f'<a href="http://{to}/">x</a>' for to in targets))
+         for k, (url, targets) in enumerate(linked.items())], "page_id long, url string, html string")
+    out = {r.host: r for r in url_filter.judge_pages(
+        pages, url_filter.page_links(pages), url_filter.RULES).collect()}
+    assert {host for host, r in out.items() if r.verdict == "block"} == {"bad.net", "spam.com", "farm.com"}
+    assert out["ok.org"].trust > 0 and out["friend.com"].trust > out["second.com"].trust > 0
+    assert out["spam.com"].distrust > out["farm.com"].distrust > 0
+    assert out["victim.com"].distrust == out["alone.com"].trust == out["alone.com"].distrust == 0
