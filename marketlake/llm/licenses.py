@@ -36,10 +36,26 @@ def gnu_name(name: str, version: str) -> str:
             rf"|(either )?version {version}( 0)? of the (gnu )?({name}){publisher})\b")
 
 
-#: How texts name a licence, as patterns over the common form.
-NAMES = {
-    **{f"{key}-or-later": gnu_name(*gnu) + LATER for key, gnu in GNU.items()},
-    **{key: rf"{gnu_name(*gnu)}(?!{LATER})" for key, gnu in GNU.items()},
+#: Short and long terms of the Creative Commons licences. Before 4.0, blanks and order vary.
+COMMONS = {
+    "BY-NC-SA": ("by nc sa", "attribution non ?commercial share ?alike"),
+    "BY-NC-ND": ("by (nc nd|nd nc)", "attribution (non ?commercial no ?deriv(ative)?s( works)?"
+                                     "|no ?deriv(ative)?s( works)? non ?commercial)"),
+    "BY-NC": ("by nc", "attribution non ?commercial"),
+    "BY-SA": ("by sa", "attribution share ?alike"),
+    "BY-ND": ("by nd", "attribution no ?deriv(ative)?s( works)?"),
+    "BY": ("by", "attribution"),
+}
+COMMONS_VERSIONS = ["4.0", "3.0", "2.5", "2.0", "1.0"]
+
+
+def commons_name(short: str, long: str, version: str) -> str:
+    between = rf"( licen[cs]e| international| unported| generic| version| cc ({short})){{0,3}}"
+    return rf"(cc|creative commons) ({short}|{long}){between} {version}"
+
+
+#: How texts name the other licences, as patterns over the common form.
+OTHER_NAMES = {
     "Apache-2.0": r"apache( software)?( license)?( version)? ?v?2 0",
     "MPL-2.0": r"(mozilla public license|mpl)( version)? ?v?2 0",
     "EPL-2.0": r"(eclipse public license|epl)( version)? ?v?2 0",
@@ -49,17 +65,23 @@ NAMES = {
     "ISC": r"isc( license)?",
     "Unlicense": r"unlicense",
     "CC0-1.0": r"(creative commons zero|cc0)( 1 0)?",
-    "CC-BY-NC-SA-4.0": r"(cc|creative commons) by nc sa 4 0",
-    "CC-BY-NC-ND-4.0": r"(cc|creative commons) by nc nd 4 0",
-    "CC-BY-NC-4.0": r"(cc by nc|creative commons attribution noncommercial) 4 0",
-    "CC-BY-SA-4.0": r"(cc by sa|creative commons attribution sharealike) 4 0",
-    "CC-BY-ND-4.0": r"(cc by nd|creative commons attribution noderivatives) 4 0",
-    "CC-BY-4.0": r"(cc by|creative commons attribution) 4 0",
 }
+NAMES = {
+    **{f"{key}-or-later": gnu_name(*gnu) + LATER for key, gnu in GNU.items()},
+    **{key: rf"{gnu_name(*gnu)}(?!{LATER})" for key, gnu in GNU.items()},
+    **OTHER_NAMES,
+    **{f"CC-{key}-{version}": commons_name(*terms, version.replace(".", " "))
+       for version in COMMONS_VERSIONS for key, terms in COMMONS.items()},
+}
+#: Any of them, whatever its version.
+ANY_NAME = "|".join([
+    gnu_name("((affero|lesser|library) )?general public license|[al]?gpl", r"\d( \d)?") + f"({LATER})?",
+    *OTHER_NAMES.values(),
+    commons_name(r"by( (nc|sa|nd))*", r"attribution( \w+){0,5}?", r"\d \d")])
 GRANTED = (r"\b(licen[cs]ed|released|distributed|published|available|provided|redistribute it"
            r"|modify it) under (the )?(terms (and conditions )?of )?(the )?(a )?")
 #: Licences named between the grant and another one, as in "under the MIT or Apache License 2.0".
-OTHERS = rf"(({'|'.join(NAMES.values())})( \w+){{0,3}}? (and|or) (the )?){{0,5}}"
+OTHERS = rf"(({ANY_NAME})( \w+){{0,3}}? (and|or) (the )?){{0,5}}"
 
 #: Sentences of the common licence texts, by the words that tell them apart.
 SENTENCES = {

@@ -198,6 +198,21 @@ def test_spdx_tags(spark):
     assert licences_of(spark, texts) == list(tags.values())
 
 
+def test_creative_commons_names(spark):
+    names = {
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "CC-BY-NC-SA-4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "CC-BY-NC-ND-4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": "CC-BY-NC-ND-3.0",
+        "Creative Commons Attribution-Share Alike 3.0 Unported license": "CC-BY-SA-3.0",
+        "Creative Commons Attribution 2.5 Generic License": "CC-BY-2.5",
+        "Creative Commons Attribution License (CC BY 4.0)": "CC-BY-4.0",
+        "CC BY-SA 3.0": "CC-BY-SA-3.0", "CC BY-ND 2.0": "CC-BY-ND-2.0", "CC-BY-NC-1.0": "CC-BY-NC-1.0"}
+    texts = [f"This work is licensed under a {name}." for name in names]
+    assert licences_of(spark, texts) == [[name] for name in names.values()]
+    assert licences_of(spark, ["Available under the CC BY-SA 3.0 and the GNU GPL version 2 or later."]) == [
+        ["GPL-2.0-or-later", "CC-BY-SA-3.0"]]
+
+
 def test_url_verdicts(spark):
     urls = ["http://A.bad.net/x", "https://example.net/en/1?q", "http://friend.com/a", "http://spam.com/b",
             "http://ok.org/fr/1", None, "no url", "http://bad.net"]
