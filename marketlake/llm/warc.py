@@ -82,7 +82,7 @@ def record(page: dict[str, Column], date: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, date: Column | None = None,
-                  compression: str = "none") -> None:
+                  compression: str = "gzip") -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to the new folder ``path``.
 
     ``date`` is when a page was fetched, by default now. A record ends with two line ends,
