@@ -7,20 +7,19 @@ window over it also starts in a document with a smaller ``doc_id``.
    word sequences inside it. Neighbouring windows mostly share that key, so the
    sketch has several times fewer keys than there are windows. Equal windows
    have equal keys, so a key's count is never below that of its windows.
-2. Only windows whose key may occur in two documents are grouped, by the hash of
-   all their words. Each partition first settles what it can on its own: of the
+2. Only windows whose key may occur in two documents are grouped, by a 128-bit hash
+   of all their words. Each partition first settles what it can on its own: of the
    windows that share a hash there, only those of the smallest document take part
    in the shuffle. A passage in every document therefore sends few rows per task.
 
-Rows are told apart by (doc_id, text): repeated rows give the same result each,
-and none of them removes words of another. A null ``doc_id`` comes after all
-others. Null and blank texts have no words.
+Rows are told apart by ``doc_id`` and a 64-bit hash of the text: repeated rows give
+the same result each, and none of them removes words of another. A null ``doc_id``
+comes after all others. Null and blank texts have no words.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +27,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from marketlake.llm.repeats import RepeatSketch, cells_for, repeat_sketch
-from marketlake.llm.words import sequence_hashes, word_hashes
+from marketlake.llm.words import TWIN_MIX, sequence_hashes, word_hashes
 
 WINDOW = 13
 KEY_WORDS = 5
 LAST = (1 << 63) - 1
+COLUMNS = ["key", "twin", "doc", "mark", "place", "places"]
 #: Windows that a task settles at a time, which bounds its memory.
-SETTLED_WINDOWS = 8_000_000
+SETTLED_WINDOWS = 4_000_000
 
 
 def window_keys(words: np.ndarray, window: int) -> np.ndarray:
@@ -50,30 +50,32 @@ def window_keys(words: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def same_text(data: bytes) -> int:
-    """A short mark that tells apart different texts under one ``doc_id``."""
-    return zlib.crc32(data) & 0xFFFF
-
-
-def settled(found: list[tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
-    """From (hash, document, place) of windows: those of a later document than another one
-    with the same hash are ``done``, the others must meet the rest of the corpus."""
-    key, doc, place = map(np.concatenate, zip(*found))
-    order = np.lexsort((doc, key))
-    key, doc, place = key[order], doc[order], place[order]
-    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-    least = np.repeat(doc[first], np.diff(np.r_[first, len(key)]))
+def settled(found: list[tuple]) -> Iterator[pd.DataFrame]:
+    """From (document, mark, hashes, twin hashes, places) per document: a window that another
+    document here has too and that has a smaller ``doc_id`` is settled, and goes into one list
+    per document. The others are rows of their own, which must meet the rest of the corpus."""
+    count = [len(item[4]) for item in found]
+    doc, mark = (np.repeat(np.array([item[k] for item in found], np.int64), count) for k in (0, 1))
+    key, twin, place = (np.concatenate([item[k] for item in found]) for k in (2, 3, 4))
+    order = np.lexsort((doc, twin, key))
+    new = (np.diff(key[order]) != 0) | (np.diff(twin[order]) != 0)
+    first = np.flatnonzero(np.r_[True, new])
+    least = np.empty_like(doc)
+    least[order] = np.repeat(doc[order][first], np.diff(np.r_[first, len(order)]))
     done = doc > least
-    # Settled rows are spread by their place instead of gathering under a common window.
-    key = np.where(done, place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), key)
-    for at in range(0, len(key), 100_000):
-        cut = slice(at, at + 100_000)
-        yield pd.DataFrame({"key": key[cut].view(np.int64), "doc": doc[cut],
-                            "place": place[cut], "done": done[cut]})
+    lists = [(m, m, d, m, -1, p[gone].astype("<i4").tobytes()) for (d, m, *_, p), gone
+             in zip(found, np.split(done, np.cumsum(count)[:-1])) if gone.any()]
+    yield pd.DataFrame(lists, columns=COLUMNS)
+    rest = np.flatnonzero(~done)
+    for at in range(0, len(rest), 100_000):
+        cut = rest[at:at + 100_000]
+        yield pd.DataFrame({"key": key[cut].view(np.int64), "twin": twin[cut].view(np.int64), "doc": doc[cut],
+                            "mark": mark[cut], "place": place[cut], "places": None})
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc, mark, starts): per document, where its repeated windows begin."""
+    """(doc, mark, starts, lists): per document, where its repeated windows begin; ``lists``
+    has further places, as packed 32-bit integers."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def keys_of(row: tuple) -> np.ndarray:
@@ -87,25 +89,26 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         known = RepeatSketch(*shared.value)
         found, n = [], 0
         for batch in batches:
-            for doc, text in zip(batch["doc"].array, batch["text"].array):
-                data = (text or "").encode()
-                words = word_hashes(data)
+            for doc, mark, text in zip(batch["doc"].array, batch["mark"].array, batch["text"].array):
+                words = word_hashes((text or "").encode())
                 start = np.flatnonzero(known.repeated(window_keys(words, window)))
-                found.append((sequence_hashes(words, window)[start],
-                              np.full(len(start), doc, np.int64), (start << 16) | same_text(data)))
-                n += len(start)
+                if len(start):
+                    found.append((doc, mark, sequence_hashes(words, window)[start],
+                                  sequence_hashes(words, window, TWIN_MIX)[start], start.astype(np.int32)))
+                    n += len(start)
                 if n > SETTLED_WINDOWS:
                     yield from settled(found)
                     found, n = [], 0
         if n:
             yield from settled(found)
 
-    found = (docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text")
-             .mapInPandas(settle, "key long, doc long, place long, done boolean"))
-    least = F.min("doc").over(Window.partitionBy("done", "key"))
-    return (found.withColumn("least", least).where(F.col("done") | (F.col("doc") > F.col("least")))
-            .groupBy("doc", F.col("place").bitwiseAND(0xFFFF).cast("int").alias("mark"))
-            .agg(F.collect_list(F.shiftright("place", 16).cast("int")).alias("starts")))
+    found = (docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), F.xxhash64("text").alias("mark"), "text")
+             .mapInPandas(settle, "key long, twin long, doc long, mark long, place int, places binary"))
+    least = F.min("doc").over(Window.partitionBy("key", "twin"))
+    single = F.col("places").isNull()
+    return (found.withColumn("least", least).where(~single | (F.col("doc") > F.col("least")))
+            .groupBy("doc", "mark").agg(F.collect_list(F.when(single, F.col("place"))).alias("starts"),
+                                        F.collect_list("places").alias("lists")))
 
 
 def cut_text(text: str, starts: np.ndarray, window: int) -> tuple[int, int, str, str]:
@@ -144,13 +147,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     starts = repeated_windows(docs, window)
     rows = docs.select(F.struct(*docs.columns).alias("row"),
                        F.coalesce("doc_id", F.lit(LAST)).alias("doc"),
-                       F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-                       .bitwiseAND(0xFFFF).cast("int").alias("mark"))
+                       F.xxhash64("text").alias("mark"))
 
     @F.pandas_udf("n_words long, n_removed long, kept_sha256 string, text string")
-    def cut(text: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        found = [cut_text(t or "", np.asarray([] if s is None else s, np.int64), window)
-                 for t, s in zip(text, starts)]
+    def cut(text: pd.Series, starts: pd.Series, lists: pd.Series) -> pd.DataFrame:
+        def places(single: np.ndarray | None, packed: np.ndarray | None) -> np.ndarray:
+            if single is None:
+                return np.empty(0, np.int64)
+            return np.concatenate([single, *(np.frombuffer(p, "<i4") for p in packed)]).astype(np.int64)
+
+        found = [cut_text(t or "", places(*s), window) for t, *s in zip(text, starts, lists)]
         return pd.DataFrame(
             [(n, gone, hashlib.sha256(kept.encode()).hexdigest(), left if t is not None else None)
              for t, (n, gone, kept, left) in zip(text, found)],
@@ -160,7 +166,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     cut = cut.asNondeterministic()
     results = ("n_words", "n_removed", "kept_sha256")
     return (rows.join(starts, ["doc", "mark"], "left")
-            .select("row", cut("row.text", "starts").alias("cut"))
+            .select("row", cut("row.text", "starts", "lists").alias("cut"))
             .select(*[F.col("cut.text") if c == "text" else F.col(f"row.`{c}`")
                       for c in docs.columns if c not in results],
                     *[f"cut.{c}" for c in results]))

@@ -15,6 +15,8 @@ import xxhash
 GAP = re.compile(rb"[ \t-\r]")
 PART_BYTES = 1 << 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Another factor, for a second hash of the same words.
+TWIN_MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 SHIFT = np.uint64(29)
 
 
@@ -36,12 +38,12 @@ def word_hashes(data: bytes) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
+def sequence_hashes(words: np.ndarray, n: int, mix: np.uint64 = MIX) -> np.ndarray:
     """A 64-bit hash of every ``n`` consecutive words, at the place of the first."""
     out = np.zeros(max(0, len(words) - n + 1), np.uint64)
     for k in range(n if len(out) else 0):
         out ^= words[k:k + len(out)]
-        out *= MIX
+        out *= mix
         out ^= out >> SHIFT
     return out
 
