@@ -6,7 +6,7 @@ gap at hand, so that later pieces find one they fill up. A new sequence begins o
 when a piece fits no open one.
 
 Documents longer than a sequence are cut: the first piece takes the remainder, all
-others fill a sequence each. The shorter pieces are dealt at random to tasks of
+others fill a sequence each. The shorter pieces are dealt in turn to tasks of
 about ``TASK_PIECES``, which pack independently, longest first; what a task leaves
 open does not grow with its pieces. Token ids never leave the task that made them:
 only lengths are shuffled.
@@ -91,7 +91,7 @@ def pack(docs: DataFrame, path: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
             yield rows.iloc[at:at + 50_000]
 
     order = ["piece", "start", "length", "ids_crc32"]
-    packed = (short.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32"))
+    packed = (short.repartition(tasks)
               .mapInPandas(place, "doc_id long, piece int, start long, length long, "
                                   "ids_crc32 long, sequence_id long, offset long")
               .withColumn("doc_id", F.nullif(F.col("doc_id"), null_id)))

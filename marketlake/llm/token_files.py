@@ -29,7 +29,7 @@ STRIPE_BYTES = 64 << 20
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
-    """Encode all texts and write them to the folder ``path``."""
+    """Encode all texts and write them to ``path``, a folder that must not exist yet."""
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce("text", F.lit(""))
@@ -54,7 +54,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
                 before += int(end[-1])
 
     (ordered.mapInArrow(encode, "doc_id long, part int, place long, n_tokens long, ids array<int>")
-     .write.mode("append")
+     .write
      .option("orc.bloom.filter.columns", "doc_id").option("orc.create.index", "true")
      .option("orc.stripe.size", STRIPE_BYTES).orc(path))
 
@@ -83,6 +83,6 @@ def checksums(tokens: DataFrame) -> DataFrame:
 
 def run_token_files(spark, source_dir: str, path: str | None = None) -> DataFrame:
     """Write the corpus as token files and check them by reading them back."""
-    path = path or scratch_dir(spark, "token-files")
+    path = path or f"{scratch_dir(spark, 'token-files')}/documents"
     write_tokens(spark.read.parquet(f"{source_dir}/documents.parquet"), path, tokenizer_path())
     return checksums(read_tokens(spark, path))

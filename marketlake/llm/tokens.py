@@ -7,6 +7,8 @@ import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, compress, islice
+from operator import not_
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,11 +16,16 @@ from tokenizers import Tokenizer
 END_ID = 2
 #: White space as the tokenizer's splitting rule knows it.
 BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A word with the blanks before it. A blank after a visible character always begins a
-#: new token, so the ids of these pieces, end to end, are those of the whole text.
-PIECE = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
-#: Bounds the memory of a Python worker to some 100 MB.
-KNOWN_PIECES = 400_000
+#: Letters and marks between which a new token always begins.
+LETTERS, STOPS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
+#: A word with the blanks before it, and without the stops behind it if it has letters only.
+#: No token reaches beyond such a piece, so the ids of the pieces, end to end, are those of
+#: the whole text.
+PIECE = re.compile(f"[{BLANK}]*+[{LETTERS}]++(?=[{BLANK}{STOPS}]|$)|[{BLANK}]*+[^{BLANK}]++|[{BLANK}]++")
+#: Bounds the memory of a Python worker to some 250 MB.
+KNOWN_PIECES = 1_200_000
+#: Texts whose new pieces are encoded together.
+TOGETHER = 200
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -31,13 +38,22 @@ class Pieces(dict):
 
     def __init__(self, path: str) -> None:
         super().__init__()
+        # A task has one core; threads of its own would take those of others.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
 
-    def __missing__(self, piece: str) -> bytes:
+    def ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece; those not met before are encoded in one call."""
         if len(self) >= KNOWN_PIECES:
             self.clear()
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        found = list(map(self.get, pieces))
+        missing = list(compress(range(len(found)), map(not_, found)))
+        new = list({pieces[k] for k in missing})
+        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = encoding.ids
+            self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        for k in missing:
+            found[k] = self[pieces[k]]
         return found
 
 
@@ -49,7 +65,9 @@ def known_pieces(path: str) -> Pieces:
 
 def token_ids(texts: Iterable[str | None], path: str) -> Iterator[np.ndarray]:
     """The ids of every text with ``END_ID`` behind them; a null text is an empty one."""
-    ids_of = known_pieces(path).__getitem__
+    known, texts = known_pieces(path), iter(texts)
     end = struct.pack("<I", END_ID)
-    for text in texts:
-        yield np.frombuffer(b"".join(map(ids_of, PIECE.findall(text or ""))) + end, "<u4")
+    while some := [PIECE.findall(text or "") for text in islice(texts, TOGETHER)]:
+        ids = iter(known.ids(list(chain.from_iterable(some))))
+        for pieces in some:
+            yield np.frombuffer(b"".join(islice(ids, len(pieces))) + end, "<u4")
