@@ -52,15 +52,23 @@ def places(gram: np.ndarray) -> np.ndarray:
     return ((gram * SPREAD) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def edit_distance(passage: np.ndarray, region: np.ndarray) -> int:
-    """Fewest edits that turn ``passage`` into any part of ``region``."""
-    at = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for code in passage:
-        step = row + 1
-        step[1:] = np.minimum(step[1:], row[:-1] + (region != code))
-        row = np.minimum.accumulate(step - at) + at
-    return int(row.min())
+def aligned(passage: np.ndarray, text: np.ndarray, first: int, width: int) -> tuple[int, int]:
+    """(fewest edits, place where it begins) of ``passage`` in ``text``, along the ``width``
+    diagonals from ``first`` on: those where its first character would stand there."""
+    place = first + np.arange(len(passage) + width)
+    inside = (place >= 0) & (place < len(text))
+    # Beyond its ends the text has characters that equal none.
+    region = np.where(inside, text[np.clip(place, 0, len(text) - 1)], 256)
+    # Edits in the upper half of each number, the beginning in the lower: fewest edits win.
+    edit = 1 << 32
+    at = np.arange(width) * edit
+    best = np.arange(width)
+    for i, code in enumerate(passage):
+        step = best + edit * (region[i:i + width] != code)
+        step[:-1] = np.minimum(step[:-1], best[1:] + edit)
+        best = np.minimum.accumulate(step - at) + at
+    edits, begin = divmod(int(best.min()), edit)
+    return edits, max(0, first + begin)
 
 
 class Passages:
@@ -121,14 +129,12 @@ class Passages:
         best: dict[int, tuple[int, int]] = {}
         for i, b in zip(item[good].tolist(), band[good].tolist()):
             k = int(self.budget[i])
-            start = max(0, b * (k + 1) - int(self.size[i]) - k)
-            region = data[start:start + int(self.size[i]) + 4 * (k + 1)]
-            exact = region.find(self.texts[i])
-            edits = 0 if exact >= 0 else edit_distance(
-                np.frombuffer(self.texts[i], np.uint8), np.frombuffer(region, np.uint8))
+            first, width = b * (k + 1) - int(self.size[i]) - k, 4 * (k + 1)
+            exact = data.find(self.texts[i], max(0, first), max(0, first + int(self.size[i]) + width))
+            edits, start = (0, exact) if exact >= 0 else aligned(
+                np.frombuffer(self.texts[i], np.uint8), np.frombuffer(data, np.uint8), first, width)
             if edits <= k:
-                here = (edits, start + max(exact, 0))
-                best[i] = min(best.get(i, here), here)
+                best[i] = min(best.get(i, (edits, start)), (edits, start))
         return best
 
 
