@@ -45,6 +45,8 @@ RING_BITS = 22
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
 #: Sets, and sequences in them, that a task keeps while it compares pairs.
 KNOWN_SETS, KNOWN_SEQUENCES = 200, 10_000_000
+#: Members of a band that one task compares with all others of it.
+BAND_SLICE = 500
 
 
 @lru_cache(maxsize=1)
@@ -135,16 +137,11 @@ def with_hub(members: DataFrame, compared: DataFrame) -> DataFrame:
 
 
 def candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(node, text), one row for each candidate node."""
-
-    @F.pandas_udf("long")
-    def node(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: node_of(word_set(t)))
-
+    """(node, text), one row for each candidate node, from the document that names it."""
     # Several texts can stand under one doc_id, and null is an id here as well.
-    on = docs["doc_id"].eqNullSafe(candidates["doc_id"])
-    return (docs.join(candidates, on).where(node("text") == F.col("node"))
-            .select("node", "text").dropDuplicates(["node"]))
+    same = (docs["doc_id"].eqNullSafe(candidates["doc_id"])
+            & (F.xxhash64(docs["text"]) == candidates["text_hash"]))
+    return docs.join(candidates, same).select("node", "text").dropDuplicates(["node"])
 
 
 def connected(found: DataFrame) -> DataFrame:
@@ -156,10 +153,10 @@ def connected(found: DataFrame) -> DataFrame:
 
 def links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """(a, b): links that connect all nodes of a group."""
-    members = nodes.select("node", "doc_id", F.posexplode("bands").alias("band", "key"))
+    members = nodes.select("node", "doc_id", "text_hash", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("key").count().where("count > 1").select("key")
     members = stored(members.join(shared, "key"), "near-members")
-    texts = stored(candidate_texts(docs, members.select("node", "doc_id").distinct()),
+    texts = stored(candidate_texts(docs, members.select("node", "doc_id", "text_hash").distinct()),
                    "near-texts")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sketch = repeat_sketch(texts, ["text"], lambda row: word_set(row[0]), cells_for(size // 6))
@@ -174,7 +171,7 @@ def links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
     counts = texts.mapInPandas(count, "node long, n long, common long")
     members = stored(members.join(counts.where(100 * F.col("common") >= percent * F.col("n")),
-                                  "node").drop("doc_id"), "near-bounded")
+                                  "node").drop("doc_id", "text_hash"), "near-bounded")
 
     hubs = (members.groupBy("key")
             .agg(F.min(F.struct(F.col("n") - F.col("common"), "node", "n", "common")).alias("hub"))
@@ -187,8 +184,10 @@ def links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
     members = (members.join(connected(first), "node", "left")
                .withColumn("part", F.coalesce("part", "node")))
-    open_keys = members.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y"))
-    rest = (with_hub(members, compared).join(open_keys.where("x < y").select("key"), "key")
+    open_keys = (members.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y"),
+                                            (1 + F.count(F.lit(1)) / BAND_SLICE).cast("int").alias("slices"))
+                 .where("x < y").drop("x", "y"))
+    rest = (with_hub(members, compared).join(open_keys, "key")
             .join(nodes.select("node", "bands"), "node"))
     # What two members of one hub share lies either inside the hub or outside of it.
     outside = F.least(F.col("a.common") - F.col("a.inside"), F.col("b.common") - F.col("b.inside"))
@@ -196,7 +195,10 @@ def links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     # A pair that shares several bands is taken in the first of them only.
     first_band = F.array_position(
         F.zip_with("a.bands", "b.bands", lambda x, y: x == y), F.lit(True)) == F.col("a.band") + 1
-    pairs = (rest.alias("a").join(rest.alias("b"), "key")
+    # A large band is compared in slices, each against the whole band.
+    one = rest.withColumn("slice", F.pmod("node", "slices").cast("int"))
+    all_slices = rest.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    pairs = (one.alias("a").join(all_slices.alias("b"), ["key", "slice"])
              .where((F.col("a.node") < F.col("b.node")) & (F.col("a.part") != F.col("b.part"))
                     & may_link(percent, F.coalesce(most, F.least("a.common", "b.common")))
                     & first_band)
@@ -213,7 +215,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     signed = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sign("text").alias("s"))
                     .select("doc_id", "text_hash", "s.*"), "near-signed")
     nodes = stored(signed.where("node is not null").groupBy("node")
-                   .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")),
+                   .agg(F.min("doc_id").alias("doc_id"),
+                        F.min_by("text_hash", F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
+                        .alias("text_hash"), F.any_value("bands").alias("bands")),
                    "near-nodes")
     found = stored(links(docs, nodes, percent), "near-found")
     named = (nodes.select("node", "doc_id").join(connected(found), "node", "left")
