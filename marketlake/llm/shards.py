@@ -2,8 +2,8 @@
 
 A k-d tree over the documents' metadata: each node is split at its median, weighted by
 bytes, along the dimension in which it is widest, until the leaves reach the target
-size. Ties are split by a hash of the document, so one frequent value does not decide
-the size of a shard.
+size. Ties are split by a hash of the document, equal rows by one of the row, so neither a
+frequent value nor a document delivered many times decides the size of a shard.
 
 Medians come from histograms over all rows that are narrowed down around the middle:
 one row per node and bin leaves each task. The tree (one split per node) is all that
@@ -24,7 +24,9 @@ from marketlake.sources.scratch import stored
 
 SHARDS = 8
 BINS = 1 << 14
-VALUE_BITS, TIE_BITS = 30, 26
+#: A key is the value, then a hash of the document, then one of the row.
+VALUE_BITS, HASH_BITS, ROW_BITS = 26, 18, 12
+TIE_BITS = HASH_BITS + ROW_BITS
 KEY_BITS = VALUE_BITS + TIE_BITS
 
 
@@ -33,7 +35,8 @@ def keyed(rows: DataFrame, dimensions: dict[str, Column]) -> DataFrame:
     values = rows.select("*", *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(f"dim_{name}")
                                 for name, c in dimensions.items()])
     ends = values.agg(*[f(f"dim_{name}") for name in dimensions for f in (F.min, F.max)]).first()
-    tie = F.pmod(F.xxhash64("doc_id", "text_crc32", "size"), F.lit(1 << TIE_BITS))
+    tie = (F.pmod(F.xxhash64("doc_id", "text_crc32", "size"), F.lit(1 << HASH_BITS)) * (1 << ROW_BITS)
+           + F.pmod(F.xxhash64("row"), F.lit(1 << ROW_BITS)))
     keys = []
     for k, name in enumerate(dimensions):
         low, high = ends[2 * k] or 0.0, ends[2 * k + 1] or 0.0
@@ -95,7 +98,7 @@ def shard(docs: DataFrame, dimensions: dict[str, Column], target_bytes: int | No
     rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
                        *[c.alias(name) for name, c in named.items()])
-    rows = stored(rows, "shard-rows")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "shard-rows")
     total = rows.agg(F.sum("size")).first()[0] or 0
     depth = math.ceil(math.log2(max(1.0, total / target_bytes if target_bytes else SHARDS)))
     rows = stored(keyed(rows, {name: F.col(name) for name in named}), "shard-keys")
