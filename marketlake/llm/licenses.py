@@ -32,7 +32,7 @@ LATER = r"( 0)?( of the license)? or( at your option)?( any)? later\b"
 def gnu_name(name: str, version: str) -> str:
     """The version stands after the name or its publisher, or before the name."""
     publisher = r"( as published by the free software foundation( inc)?)?"
-    return (rf"((gnu )?({name}){publisher}( either)?( version)? ?v?{version}"
+    return (rf"((gnu )?({name}){publisher}( either)?( version| v)? ?v?{version}"
             rf"|(either )?version {version}( 0)? of the (gnu )?({name}){publisher})\b")
 
 
@@ -56,9 +56,9 @@ def commons_name(short: str, long: str, version: str) -> str:
 
 #: How texts name the other licences, as patterns over the common form.
 OTHER_NAMES = {
-    "Apache-2.0": r"apache( software)?( license)?( version)? ?v?2 0",
-    "MPL-2.0": r"(mozilla public license|mpl)( version)? ?v?2 0",
-    "EPL-2.0": r"(eclipse public license|epl)( version)? ?v?2 0",
+    "Apache-2.0": r"apache( software)?( license)?( version| v)? ?v?2 0",
+    "MPL-2.0": r"(mozilla public license|mpl)( version| v)? ?v?2 0",
+    "EPL-2.0": r"(eclipse public license|epl)( version| v)? ?v?2 0",
     "BSD-2-Clause": r"(simplified bsd|(2|two) clause bsd|bsd (2|two) clause)",
     "BSD-3-Clause": r"((new|modified|revised|(3|three) clause) bsd|bsd (3|three) clause)",
     "MIT": r"(mit|expat)( license)?",
@@ -78,8 +78,11 @@ ANY_NAME = "|".join([
     gnu_name("((affero|lesser|library) )?general public license|[al]?gpl", r"\d( \d)?") + f"({LATER})?",
     *OTHER_NAMES.values(),
     commons_name(r"by( (nc|sa|nd))*", r"attribution( \w+){0,5}?", r"\d \d")])
-GRANTED = (r"\b(licen[cs]ed|released|distributed|published|available|provided|redistribute it"
-           r"|modify it) under (the )?(terms (and conditions )?of )?(the )?(a )?")
+GRANTED = (r"(?<!\b(not|not be|never|no longer) )"
+           r"\b((licen[cs]ed|released|distributed|published|available|provided|redistribute it|modify it"
+           r"|dedicated( to the public domain)?) under|subject to) (the )?(terms (and conditions )?of )?(the )?(a )?")
+#: Written in place of "License:" and of a heading "License".
+TAG = "license tag "
 #: Licences named between the grant and another one, as in "under the MIT or Apache License 2.0".
 OTHERS = rf"(({ANY_NAME})( \w+){{0,3}}? (and|or) (the )?){{0,5}}"
 
@@ -122,9 +125,11 @@ HINT = r"(?i)licen[cs]|copyright|permission|redistribut|warrant|as is|rights res
 
 def sentences(text: Column) -> Column:
     """The sentences that may be about licences, in common form."""
-    # "... by the Free Software Foundation; either version 2 ..." is one sentence, and an SPDX
-    # tag stays with its value.
-    cut = F.split(text, r"(?<=[.!?:])(?<!(?i:license-identifier)\s?:)\s+|(?<=;)\s+(?!\W*(either|version)\b)|\n\s*\n")
+    text = F.regexp_replace(text, r"(?i)\blicen[cs]e[\"']?[ \t]*[:=]\s*|(?im)^[#=*\s]*licen[cs]e[*\s]*\n[-=\s]*", f" {TAG}")
+    # "... by the Free Software Foundation; either version 2 ..." and "v. 2.0" are not cut, and an
+    # SPDX tag stays with its value.
+    cut = F.split(text, r"(?<=[.!?:])(?<!(?i:license-identifier)\s?:)(?<!\b[vV]\.)\s+"
+                        r"|(?<=;)\s+(?!\W*(either|version)\b)|\n\s*\n")
     later = lambda s: F.regexp_replace(s, r"(\d)\+", "$1 or later")
     plain = lambda s: F.trim(F.regexp_replace(F.lower(later(s)), r"[^\p{L}\p{N}]+", " "))
     return F.transform(F.filter(cut, lambda s: s.rlike(HINT)), plain)
@@ -132,7 +137,7 @@ def sentences(text: Column) -> Column:
 
 def identifiers(sentence: Column) -> Column:
     """The licences that a sentence names, then the known licence sentences it holds."""
-    start = rf"({GRANTED}|spdx license identifier )"
+    start = rf"({GRANTED}|spdx license identifier |\b{TAG}(the )?)"
     named = F.array(*[F.when(sentence.rlike(rf"{start}{OTHERS}({pattern})\b"), f"named-{name}")
                       for name, pattern in NAMES.items()])
     known = F.array(*[F.when(sentence.rlike(pattern), name) for name, pattern in SENTENCES.items()])
