@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from marketlake.llm import (decontaminate, language, licenses, near_dedup, packing, quality, shards,
                             substrings, token_files, url_filter)
@@ -242,3 +244,142 @@ def test_trust_and_distrust_spread_over_page_links(spark):
     assert out["ok.org"].trust > 0 and out["friend.com"].trust > out["second.com"].trust > 0
     assert out["spam.com"].distrust > out["farm.com"].distrust > 0
     assert out["victim.com"].distrust == out["alone.com"].trust == out["alone.com"].distrust == 0
+
+
+def kept_words(rows, window=13):
+    """(doc_id or -1, removed words, kept words) of every row, by definition."""
+    order = lambda i: (i is None, i or 0)
+    first = {}
+    for doc, t in rows:
+        words = (t or "").split()
+        for k in range(len(words) - window + 1):
+            key = tuple(words[k:k + window])
+            first[key] = min(first.get(key, doc), doc, key=order)
+    for doc, t in rows:
+        words, gone = (t or "").split(), set()
+        for k in range(len(words) - window + 1):
+            if order(first[tuple(words[k:k + window])]) < order(doc):
+                gone |= set(range(k, k + window))
+        yield (-1 if doc is None else doc, len(gone), " ".join(w for k, w in enumerate(words) if k not in gone))
+
+
+def test_repeated_passages_of_documents_that_share_an_id(spark):
+    passages = [text(20) for _ in range(30)]
+    rows = [(None, f"{text(k % 40)} {passages[k % 30]} {text(3)}") for k in range(1000)]
+    rows += [(k % 3, f"{text(k)} {passages[k]} {text(5 * k)} {passages[-k]}") for k in range(30)]
+    out = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    want = sorted((d, n, hashlib.sha256(kept.encode()).hexdigest()) for d, n, kept in kept_words(rows))
+    assert want == sorted((-1 if r.doc_id is None else r.doc_id, r.n_removed, r.kept_sha256) for r in out.collect())
+
+
+def test_token_pieces_are_whole_tokens():
+    from tokenizers import Tokenizer
+    plain = Tokenizer.from_file(tokenizer_path())
+    signs = [*"abZéÿ×÷œ012²½.,;:!?'\"()-_ \t\n\r\x85\xa0　́​漢ع", "'s", "'ll", " the", "  "]
+    texts = ["".join(random.choices(signs, k=k % 25)) for k in range(3000)]
+    for t, ids in zip(texts, token_ids(texts, tokenizer_path()), strict=True):
+        assert ids.tolist() == plain.encode(t, add_special_tokens=False).ids + [2]
+
+
+def test_packed_pieces_against_the_tokenizer(spark, docs):
+    out = packing.pack(docs, tokenizer_path()).toPandas()
+    out["doc_id"] = out["doc_id"].fillna(-1).astype(int)
+    want = []
+    for (doc, t, _), ids in zip(ROWS, token_ids([r[1] for r in ROWS], tokenizer_path())):
+        ends = list(range(len(ids), 0, -1024))[::-1]
+        want += [(-1 if doc is None else doc, k, a, b - a, zlib.crc32(ids[a:b].tobytes()))
+                 for k, (a, b) in enumerate(zip([0, *ends], ends))]
+    assert sorted(want) == sorted(
+        out[["doc_id", "piece", "start", "length", "ids_crc32"]].itertuples(index=False, name=None))
+
+
+def test_token_files_checksums_lookups_and_full_folders(spark, docs, scratch):
+    path = str(scratch / "tokens")
+    token_files.write_tokens(docs, path, tokenizer_path())
+    tokens = token_files.read_tokens(spark, path)
+    found = sorted((r.doc_id or -1, r.ids_crc32) for r in token_files.checksums(tokens).collect())
+    assert found == sorted((r[0] or -1, zlib.crc32(ids.tobytes()))
+                           for r, ids in zip(ROWS, token_ids([r[1] for r in ROWS], tokenizer_path())))
+    lookup = tokens.where("doc_id = 9")
+    assert "EqualTo(doc_id,9)" in lookup._jdf.queryExecution().toString() and lookup.count() == 2
+    with pytest.raises(AnalysisException):
+        token_files.write_tokens(docs, path, tokenizer_path())
+
+
+def test_common_notices(spark):
+    assert licences_of(spark, [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License v. 2.0 which is available at the address below.",
+        "Name: tool\nLicense: MIT\nSize: 3", '{"version": "1.0", "license": "Apache-2.0", "main": "x"}',
+        "Some words.\n\n# License\n\nMIT\n", "License\n=======\n\nBSD 3-Clause", "Dedicated under CC0 1.0 Universal.",
+        "This text is dedicated to the public domain under CC0.",
+    ]) == [["MPL-2.0"], ["EPL-2.0"], ["MIT"], ["Apache-2.0"], ["MIT"], ["BSD-3-Clause"], ["CC0-1.0"], ["CC0-1.0"]]
+    assert not any(licences_of(spark, ["It is not licensed under the MIT License.", "Never released under the GPL 3.0.",
+                                       "It may not be distributed under the Apache License 2.0.",
+                                       "License: ask the author"]))
+
+
+def full_edit_distance(passage, text):
+    """Fewest edits that turn ``passage`` into any part of ``text``."""
+    row = [0] * (len(text) + 1)
+    for a in passage:
+        new = [row[0] + 1]
+        for j, b in enumerate(text):
+            new.append(min(row[j] + (a != b), row[j + 1] + 1, new[j] + 1))
+        row = new
+    return min(row)
+
+
+def test_edited_passages_against_full_edit_distance():
+    draw = random.Random(8)
+    for k in range(150):
+        passage = "".join(draw.choices("abcdefgh ", k=draw.randint(40, 160)))
+        passage = decontaminate.plain(passage)
+        signs = list(passage.decode())
+        for _ in range(draw.randint(0, 12)):
+            at = draw.randrange(len(signs))
+            signs[at] = draw.choice(["", "x", signs[at] + "y"])
+        before, after = ("".join(draw.choices("abcdefgh", k=draw.choice([0, 3, 70]))) for _ in range(2))
+        data = (before + "".join(signs) + after).encode()
+        block = decontaminate.Passages([1], [passage], 0.05)
+        want = full_edit_distance(passage, data)
+        found = list(block.find(data))
+        assert bool(found) == (want <= block.budget[0]), (k, want, block.budget)
+        if found:
+            assert found[0][2] == want and abs(found[0][1] - len(before)) <= want
+
+
+def test_near_duplicates_against_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BAND_SLICE", 3)
+    draw = random.Random(4)
+    base = [draw.choices(WORDS, k=80) for _ in range(6)]
+    rows = []
+    for k in range(240):
+        words = list(base[k % 6])
+        for _ in range(draw.randint(0, 3)):
+            words[draw.randrange(80)] = draw.choice(WORDS)
+        rows.append((None if k % 4 == 0 else 1000 - k // 2, " ".join(words)))
+    rows += [(None, text(30)) for _ in range(300)]
+
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for _, t in rows]
+    group = list(range(len(rows)))
+    for a in range(240):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                x, y = group[a], group[b]
+                group = [x if g == y else g for g in group]
+    least = {g: min((rows[k][0] for k in range(len(rows)) if group[k] == g and rows[k][0] is not None), default=None)
+             for g in set(group)}
+    want = sorted((d or 0, len(s), least[g] or 0) for (d, _), s, g in zip(rows, sets, group))
+    out = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert want == sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in out.collect())
+
+
+def test_shards_are_balanced_even_with_equal_rows(spark):
+    rows = [(k, f"{'x' * (k % 50)}") for k in range(4000)] + [(7, "same")] * 4000
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = shards.shard(docs, {"doc_id": docs.doc_id, "kind": docs.doc_id * 0}).groupBy("shard").sum("size").collect()
+    sizes = [r[1] for r in out]
+    assert len(sizes) == 8 and max(sizes) < 1.02 * min(sizes)
