@@ -63,7 +63,7 @@ def settled(found: list[tuple]) -> Iterator[pd.DataFrame]:
     least = np.empty_like(doc)
     least[order] = np.repeat(doc[order][first], np.diff(np.r_[first, len(order)]))
     done = doc > least
-    lists = [(m, m, d, m, -1, p[gone].astype("<i4").tobytes()) for (d, m, *_, p), gone
+    lists = [(m, d, d, m, -1, p[gone].astype("<i4").tobytes()) for (d, m, *_, p), gone
              in zip(found, np.split(done, np.cumsum(count)[:-1])) if gone.any()]
     yield pd.DataFrame(lists, columns=COLUMNS)
     rest = np.flatnonzero(~done)
