@@ -22,8 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import (baskets, catalog, customers, exports, geo, history, ingest, iprange,
-                              journeys, models, orders, recommend, reports, sales, sql_reports,
-                              traffic, weblog)
+                              journeys, merge, models, orders, recommend, reports, sales, sql_reports,
+                              traffic, visitors, weblog)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -111,6 +111,8 @@ JOBS: dict[str, Job] = {
     "product_recommendations": recommend.run_product_recommendations,
     "sql_report": sql_reports.run_sql_report,
     "table_profile": ingest.run_table_profile,
+    "table_diff": merge.run_table_diff,
+    "active_visitors": visitors.run_active_visitors,
     "products_never_sold": catalog.run_products_never_sold,
     "inventory_stock_value": catalog.run_inventory_stock_value,
     "price_deviation": catalog.run_price_deviation,

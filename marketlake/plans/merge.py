@@ -10,10 +10,12 @@ retention job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from marketlake.functions.convert import trim_blanks
+from marketlake.operators.diff import table_diff
 from marketlake.sources.files import is_committed, list_dirs
+from marketlake.sources.tables import read_tables
 
 ORDER_COLUMNS = ["id", "order_datetime", "customer_document_number", "total", "status"]
 PENDING = "PENDING"
@@ -51,3 +53,24 @@ def apply_order_export(spark: SparkSession, root: str, export: DataFrame) -> Dat
     nxt = max(_versions(spark, root), default=-1) + 1
     merge_orders(current, export).write.mode("errorifexists").parquet(f"{root}/version={nxt}")
     return spark.read.parquet(f"{root}/version={nxt}")
+
+
+def version_of_order() -> Column:
+    """An exported row as a value that is greater the newer it is: by the time the shop wrote
+    it, then settled before pending, then by its other fields."""
+    settled = F.upper(trim_blanks("status")) != F.lit(PENDING)
+    return F.struct("updated_at", settled.alias("settled"), "order_datetime", "total", "status",
+                    "customer_document_number")
+
+
+def latest_orders(exports: DataFrame) -> DataFrame:
+    """One current row per order id from export rows that carry ``updated_at``, in whatever
+    order and however often they were delivered."""
+    return (exports.groupBy("id").agg(F.max(version_of_order()).alias("v"))
+            .select("id", *[f"v.{c}" for c in ORDER_COLUMNS[1:]]))
+
+
+def run_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the order table differs from what the nightly exports add up to."""
+    orders, exports = read_tables(spark, source_dir, "b2b_order", "b2b_order_export")
+    return table_diff(orders.select(*ORDER_COLUMNS), latest_orders(exports), ["id"])

@@ -54,6 +54,10 @@ ORDER = T.StructType([
 ])
 
 # Order lines as delivered: quantity is exported as text.
+#: One row per version of an order, as the nightly exports deliver them.
+ORDER_EXPORT = T.StructType([*ORDER.fields, _f("updated_at", T.TimestampNTZType()),
+                             _f("exported_at", T.TimestampNTZType())])
+
 ORDER_LINE_RAW = T.StructType([
     _f("order_id", T.LongType()),
     _f("product_id", T.LongType()),

@@ -34,3 +34,12 @@ def order_line_stream(spark: SparkSession, landing_dir: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.schema(schemas.as_nullable(schemas.ORDER_LINE_RAW)).parquet(landing_dir)
+
+
+def order_export_stream(spark: SparkSession, landing_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming order versions from landed Parquet exports."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.schema(schemas.as_nullable(schemas.ORDER_EXPORT)).parquet(landing_dir)
