@@ -383,3 +383,11 @@ def test_shards_are_balanced_even_with_equal_rows(spark):
     out = shards.shard(docs, {"doc_id": docs.doc_id, "kind": docs.doc_id * 0}).groupBy("shard").sum("size").collect()
     sizes = [r[1] for r in out]
     assert len(sizes) == 8 and max(sizes) < 1.02 * min(sizes)
+
+
+def test_small_corpora_keep_good_documents(spark, data_root):
+    docs, labels = (spark.read.parquet(str(data_root / "sf0.001" / f"{t}.parquet")) for t in ("documents", "labels"))
+    known = labels.where("quality = 1 and doc_id % 2 = 0")
+    out = quality.judge(docs, known).join(labels.where("quality = 1 and doc_id % 2 = 1"), "doc_id")
+    assert out.where("not base_failed").count() > 20
+    assert out.where("not base_failed and not kept").count() <= 2
