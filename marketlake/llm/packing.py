@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from marketlake.llm.tokens import token_ids, tokenizer_path
+from marketlake.llm.tokens import KNOWN_PIECES, token_ids, tokenizer_path
 from marketlake.sources.scratch import stored
 
 SEQUENCE_TOKENS = 1024
@@ -57,13 +57,13 @@ def sum_of_squares(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
     return sequence, offset
 
 
-def pieces(docs: DataFrame, path: str, size: int) -> DataFrame:
+def pieces(docs: DataFrame, path: str, size: int, known_pieces: int) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): every document cut to sequences."""
     def cut(text: pd.Series) -> pd.Series:
         return pd.Series([
             [(k, a, b - a, zlib.crc32(ids[a:b].tobytes()))
              for k, (a, b) in enumerate(zip(edges, edges[1:]))]
-            for ids in token_ids(text, path)
+            for ids in token_ids(text, path, known_pieces)
             for edges in [[0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]]])
 
     kind = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
@@ -71,9 +71,10 @@ def pieces(docs: DataFrame, path: str, size: int) -> DataFrame:
             .select("doc_id", "p.*"))
 
 
-def pack(docs: DataFrame, path: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every piece with its ``sequence_id`` and ``offset`` there."""
-    found = stored(pieces(docs, path, size), "packing-pieces")
+def pack(docs: DataFrame, path: str, size: int = SEQUENCE_TOKENS, known_pieces: int = KNOWN_PIECES) -> DataFrame:
+    """Every piece with its ``sequence_id`` and ``offset`` there. ``known_pieces`` bounds the
+    words whose ids a Python worker remembers, about 200 bytes each."""
+    found = stored(pieces(docs, path, size, known_pieces), "packing-pieces")
     # pandas has no exact form for large ids next to null ones.
     null_id = F.lit(-(1 << 63)).cast("long")
     short = found.where(F.col("length") < size).withColumn("doc_id", F.coalesce("doc_id", null_id))

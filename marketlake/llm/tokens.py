@@ -22,7 +22,7 @@ LETTERS, STOPS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
 #: No token reaches beyond such a piece, so the ids of the pieces, end to end, are those of
 #: the whole text.
 PIECE = re.compile(f"[{BLANK}]*+[{LETTERS}]++(?=[{BLANK}{STOPS}]|$)|[{BLANK}]*+[^{BLANK}]++|[{BLANK}]++")
-#: Bounds the memory of a Python worker to some 250 MB.
+#: Pieces that a Python worker remembers, which take some 250 MB.
 KNOWN_PIECES = 1_200_000
 #: Texts whose new pieces are encoded together.
 TOGETHER = 200
@@ -36,15 +36,16 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 class Pieces(dict):
     """The ids of every piece met so far, as little-endian 32-bit integers."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, room: int) -> None:
         super().__init__()
+        self.room = room
         # A task has one core; threads of its own would take those of others.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
 
     def ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece; those not met before are encoded in one call."""
-        if len(self) >= KNOWN_PIECES:
+        if len(self) >= self.room:
             self.clear()
         found = list(map(self.get, pieces))
         missing = list(compress(range(len(found)), map(not_, found)))
@@ -58,14 +59,14 @@ class Pieces(dict):
 
 
 @lru_cache(maxsize=2)
-def known_pieces(path: str) -> Pieces:
+def known_pieces(path: str, room: int) -> Pieces:
     """Kept from task to task by a Python worker."""
-    return Pieces(path)
+    return Pieces(path, room)
 
 
-def token_ids(texts: Iterable[str | None], path: str) -> Iterator[np.ndarray]:
+def token_ids(texts: Iterable[str | None], path: str, room: int = KNOWN_PIECES) -> Iterator[np.ndarray]:
     """The ids of every text with ``END_ID`` behind them; a null text is an empty one."""
-    known, texts = known_pieces(path), iter(texts)
+    known, texts = known_pieces(path, room), iter(texts)
     end = struct.pack("<I", END_ID)
     while some := [PIECE.findall(text or "") for text in islice(texts, TOGETHER)]:
         ids = iter(known.ids(list(chain.from_iterable(some))))
