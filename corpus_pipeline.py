@@ -19,6 +19,9 @@ from marketlake.sources.scratch import stored
 
 #: Least share of a text's letters that its main language must have.
 MAIN_LANGUAGE = 0.5
+#: Python workers that served the stages before are still there while documents are packed, so
+#: each may remember fewer words than when packing runs alone.
+KNOWN_PIECES = 300_000
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack(docs, tokenizer_path())
+    return pack(docs, tokenizer_path(), known_pieces=KNOWN_PIECES)
 
 
 STAGES = [
