@@ -21,8 +21,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans import (baskets, catalog, customers, exports, geo, history, ingest, iprange,
-                              journeys, merge, models, orders, recommend, reports, sales, sql_reports,
+from marketlake.plans import (baskets, capacity, catalog, cube, customers, documents, exports, geo, history,
+                              ingest, iprange, journeys, merge, models, orders, recommend, reports, sales, sql_reports,
                               traffic, visitors, weblog)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "referential_orphans": ingest.run_referential_orphans,
     "order_line_quarantine": ingest.run_order_line_quarantine,
     "order_csv_export": exports.run_order_csv_export,
+    "order_documents": documents.run_order_documents,
     "jdbc_table_roundtrip": exports.run_jdbc_table_roundtrip,
     "csv_folder_load": ingest.run_csv_folder_load,
     "weblog_ingest": weblog.run_weblog_ingest,
@@ -113,6 +114,9 @@ JOBS: dict[str, Job] = {
     "table_profile": ingest.run_table_profile,
     "table_diff": merge.run_table_diff,
     "active_visitors": visitors.run_active_visitors,
+    "peak_visitors": capacity.run_peak_visitors,
+    "traffic_anomalies": capacity.run_traffic_anomalies,
+    "sales_cube": cube.run_sales_cube,
     "products_never_sold": catalog.run_products_never_sold,
     "inventory_stock_value": catalog.run_inventory_stock_value,
     "price_deviation": catalog.run_price_deviation,

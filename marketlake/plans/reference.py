@@ -4,8 +4,9 @@ Each ``<job>.sql`` file beside the job modules states, in DuckDB SQL over the
 delivered tables (registered as views under their names), what the job
 returns. Shared fragments are written once and substituted for tokens:
 ``@parsed`` (every access-log line parsed, with its failure reason),
-``@requests`` (the well-formed lines only) and ``@qty`` (the converted
-order-line quantity) and ``@customer_history`` (the states of every customer).
+``@requests`` (the well-formed lines only), ``@qty`` (the converted
+order-line quantity), ``@customer_history`` (the states of every customer) and
+``@visitor_sessions`` (the sessions of every client address).
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def reference_sql(name: str) -> str:
     """Complete DuckDB SQL for job ``name``."""
     text = _fragment(name)
     parsed = f"({_fragment('weblog_parse')})"
-    text = text.replace("@customer_history", f"({_fragment('customer_history')})")
+    for name in ("customer_history", "visitor_sessions"):
+        text = text.replace(f"@{name}", f"({_fragment(name)})")
     return (text.replace("@requests", f"(SELECT * FROM {parsed} WHERE reason IS NULL)")
             .replace("@parsed", parsed)
             .replace("@qty", QUANTITY_SQL))
