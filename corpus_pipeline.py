@@ -21,7 +21,7 @@ from marketlake.sources.scratch import stored
 MAIN_LANGUAGE = 0.5
 #: Python workers that served the stages before are still there while documents are packed, so
 #: each may remember fewer words than when packing runs alone.
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 100_000
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
