@@ -21,9 +21,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.plans import (baskets, capacity, catalog, cube, customers, documents, exports, geo, history,
-                              ingest, iprange, journeys, merge, models, orders, recommend, reports, sales, sql_reports,
-                              traffic, visitors, weblog)
+from marketlake.plans import (baskets, capacity, catalog, cube, customers, documents, exports, gate, geo,
+                              history, ingest, invoices, iprange, journeys, merge, models, orders, recommend,
+                              reports, sales, sql_reports, traffic, visitors, weblog)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,6 +39,7 @@ JOBS: dict[str, Job] = {
     "create_lake_tables": ingest.run_create_lake_tables,
     "null_violations": ingest.run_null_violations,
     "duplicate_keys": ingest.run_duplicate_keys,
+    "quality_gate": gate.run_quality_gate,
     "referential_orphans": ingest.run_referential_orphans,
     "order_line_quarantine": ingest.run_order_line_quarantine,
     "order_csv_export": exports.run_order_csv_export,
@@ -90,6 +91,7 @@ JOBS: dict[str, Job] = {
     "customers_without_orders": orders.run_customers_without_orders,
     "repeat_purchase_rate": orders.run_repeat_purchase_rate,
     "approx_order_total_quantiles": orders.run_approx_order_total_quantiles,
+    "monthly_invoices": invoices.run_monthly_invoices,
     "price_order_lines": orders.run_price_order_lines,
     "order_line_total_mismatch": orders.run_order_line_total_mismatch,
     "customer_purchases": sales.run_customer_purchases,

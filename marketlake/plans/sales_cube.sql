@@ -1,8 +1,4 @@
-WITH orders AS (
-  SELECT * FROM b2b_order QUALIFY row_number() OVER (PARTITION BY id ORDER BY
-    upper(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'PENDING' ASC NULLS FIRST, order_datetime DESC NULLS LAST,
-    total DESC NULLS LAST, status DESC NULLS LAST, customer_document_number DESC NULLS LAST) = 1
-), normal AS (
+WITH normal AS (
   SELECT document_number,
          regexp_replace(regexp_replace(full_name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g') AS full_name,
          CASE WHEN date_of_birth <> DATE '1900-01-01' THEN date_of_birth END AS born,
@@ -17,7 +13,7 @@ WITH orders AS (
 ), sold AS (
   SELECT l.order_id, b.country, l.product_id, CAST(date_trunc('month', o.order_datetime) AS DATE) AS month,
          upper(regexp_replace(o.status, '^\s+|\s+$', '', 'g')) AS status, @qty AS qty, l.total
-  FROM b2b_order_line l JOIN orders o ON l.order_id = o.id
+  FROM b2b_order_line l JOIN @current_orders o ON l.order_id = o.id
   LEFT JOIN buyers b ON o.customer_document_number = b.document_number
 )
 SELECT concat_ws(',', CASE WHEN grouping(country) = 0 THEN 'country' END,
