@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import (baskets, capacity, catalog, cube, customers, documents, exports, gate, geo,
                               history, ingest, invoices, iprange, journeys, merge, models, orders, recommend,
-                              reports, sales, sql_reports, traffic, visitors, weblog)
+                              reports, sales, sql_reports, stored_sales, traffic, visitors, weblog)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -97,6 +97,7 @@ JOBS: dict[str, Job] = {
     "customer_purchases": sales.run_customer_purchases,
     "product_rank_by_country": sales.run_product_rank_by_country,
     "sales_rollup_country_product": sales.run_sales_rollup_country_product,
+    "bucketed_sales": stored_sales.run_bucketed_sales,
     "revenue_by_product_month": sales.run_revenue_by_product_month,
     "supplier_revenue": sales.run_supplier_revenue,
     "country_name_conformance": customers.run_country_name_conformance,
