@@ -78,23 +78,33 @@ def login_country_jumps(requests: DataFrame, ranges: DataFrame,
     """Pairs of countries from which one user sent requests within ``max_seconds``.
 
     Addresses in no country or in several are left out. A user has at most one row per
-    country and second, and meets only those of the same and the next time slot.
+    country and second. Each is compared only with the next one from every other country in its own
+    and the following time slot, so a login shared by many costs no more than its rows.
     """
     seen = requests.where("user IS NOT NULL").select("user", "ipnumber", "date_time").distinct()
     places = (join_points_to_ranges(seen.select("ipnumber").distinct(),
                                     ranges.select("ip_start", "ip_end", "country"))
               .groupBy("ipnumber").agg(F.min("country").alias("country"), F.max("country").alias("other"))
               .where("country = other AND country <> '-'").select("ipnumber", "country"))
-    slot = F.floor(F.unix_timestamp("date_time") / max_seconds)
-    visits = stored(seen.join(places, "ipnumber").select("user", "country", "date_time", slot.alias("slot"))
-                    .distinct(), "user-countries")
-    earlier = visits.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1))).alias("a")
-    gap = F.unix_timestamp("b.date_time") - F.unix_timestamp("a.date_time")
-    return (earlier.join(visits.alias("b"), ["user", "slot"])
-            .where((F.col("a.country") != F.col("b.country")) & gap.between(0, max_seconds))
-            .groupBy("user", F.least("a.country", "b.country").alias("country_a"),
-                     F.greatest("a.country", "b.country").alias("country_b"))
-            .agg(F.min(gap).alias("min_gap_seconds"), F.min("a.date_time").alias("first_seen")))
+    second = F.unix_timestamp("date_time")
+    visits = stored(seen.join(places, "ipnumber").select("user", "country", second.alias("second")).distinct(),
+                    "user-countries")
+    # Two visits at most max_seconds apart share the slot of the earlier one.
+    slot = F.floor(F.col("second") / max(max_seconds, 1))
+    slots = visits.withColumn("slot", F.explode(F.array(slot, slot - 1)))
+    met = (slots.groupBy("user", "slot").agg(F.collect_set("country").alias("countries"))
+           .where(F.size("countries") > 1))
+    pairs = (slots.join(met, ["user", "slot"])
+             .withColumn("other", F.explode(F.array_remove("countries", F.col("country"))))
+             .withColumns({"country_a": F.least("country", "other"), "country_b": F.greatest("country", "other")}))
+    later = (Window.partitionBy("user", "slot", "country_a", "country_b").orderBy(F.desc("second"))
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    following = lambda country: F.min(F.when(F.col("country") == F.col(country), F.col("second"))).over(later)
+    gap = F.when(F.col("country") == F.col("country_a"), F.col("next_b")).otherwise(F.col("next_a")) - F.col("second")
+    return (pairs.withColumns({"next_a": following("country_a"), "next_b": following("country_b")})
+            .withColumn("gap", gap).where(F.col("gap") <= max_seconds)
+            .groupBy("user", "country_a", "country_b")
+            .agg(F.min("gap").alias("min_gap_seconds"), F.timestamp_seconds(F.min("second")).alias("first_seen")))
 
 
 def run_visitor_flow(spark: SparkSession, source_dir: str) -> DataFrame:
