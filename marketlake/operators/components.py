@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, Observation, functions as F
 from marketlake.session import shared_dir
 from marketlake.sources.files import remove_own_folder
 
+LABEL_PARTS = 64
+
 
 def bipartite_components(edges: DataFrame, left: str, right: str,
                          max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
@@ -76,10 +78,12 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
         propagated = (labels.join(offers, right, "left")
                       .select(right, F.col("component").alias("_old"),
                               F.least("component", "_best").alias("_new")))
-        parents = propagated.select(F.col(right).alias("_parent"),
-                                    F.col("_new").alias("_pl"))
+        # All nodes of a large component share a label, so they look it up in parts.
+        propagated = propagated.withColumn("_part", F.pmod(F.xxhash64(right), F.lit(LABEL_PARTS)))
+        parents = (propagated.select("_new", "_part").distinct()
+                   .join(propagated.select(F.col(right).alias("_new"), F.col("_new").alias("_pl")), "_new"))
         jumped, changed = materialize_counting_changes(
-            propagated.join(parents, propagated["_new"] == parents["_parent"], "left")
+            propagated.join(parents, ["_new", "_part"], "left")
             .select(right, "_old",
                     F.least(F.col("_new"), F.coalesce("_pl", "_new")).alias("component")),
             f"labels-{round_no}")
