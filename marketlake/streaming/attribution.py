@@ -2,28 +2,21 @@
 
 A checkout is credited to the latest request of its address that came from outside, up to ``REACH``
 seconds before it. It is decided once no line in time can precede it any more, so a row is never
-changed. An address remembers its undecided checkouts, the visits since the mark and the one visit before
-it: no later checkout can need an older one. State, timers and rows are kept by the checkpoint.
+changed. Of an address are kept its undecided checkouts, the visits since the mark and the one visit before
+it: no later checkout can need an older one.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marketlake.plans.weblog import parse_lines
 from marketlake.session import ensure_utc
-from marketlake.streaming.carts import LATENESS_SECONDS
-from marketlake.streaming.jobs import _run
+from marketlake.streaming.marks import LATENESS_SECONDS, decide_by_mark
 
 REACH = 24 * 3600
 OWN_SITE = "shop.example.com"
-STATE = "visits array<bigint>, sources array<string>, checkouts array<bigint>, counts array<bigint>"
-FOUND = "ipnumber bigint, checkout bigint, source string, visited bigint"
+FOUND = "ipnumber bigint, checkout_at timestamp, source string, visited_at timestamp"
 
 
 def request_source(path: Column, referer: Column, own_site: str = OWN_SITE) -> Column:
@@ -33,34 +26,22 @@ def request_source(path: Column, referer: Column, own_site: str = OWN_SITE) -> C
     return F.coalesce(F.nullif(campaign, F.lit("")), F.when(~host.isin("", own_site), host))
 
 
-def follow_visits(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Add an address's new requests to its state and credit the checkouts before the mark."""
-    # The watermark lies a millisecond before the second from which lines are in time.
-    mark = state.getCurrentWatermarkMs() // 1000 + 1
-    visits, names, seconds, counts = state.get if state.exists else ([], [], [], [])
-    sources, checkouts = dict(zip(visits, names)), Counter(dict(zip(seconds, counts)))
-    if not state.hasTimedOut:
-        for rows in batches:
-            rows = rows[rows["second"] >= mark]
-            checkouts.update(rows.loc[rows["checkout"], "second"].tolist())
-            outside = rows[rows["source"].notna()]
-            for second, name in zip(outside["second"].tolist(), outside["source"]):
-                sources[second] = min(name, sources.get(second, name))
-    times = sorted(sources)
-    found = []
-    for second in sorted(s for s in checkouts if s < mark):
-        last = bisect_right(times, second) - 1
-        visit = times[last] if last >= 0 and times[last] >= second - REACH else None
-        found += [(key[0], second, sources.get(visit), visit)] * checkouts.pop(second)
-    kept = [t for t in times[max(bisect_left(times, mark) - 1, 0):] if t >= mark - REACH]
-    if kept or checkouts:
-        state.update((kept, [sources[t] for t in kept], list(checkouts), list(checkouts.values())))
-        state.setTimeoutTimestamp((min(checkouts) if checkouts else kept[-1] + REACH) * 1000 - 1)
-    elif state.exists:
-        state.remove()
-    if found:
-        yield (pd.DataFrame(found, columns=["ipnumber", "checkout", "source", "visited"])
-               .astype({"visited": "Int64"}))
+def credit_checkouts(rows: DataFrame, mark: int, moved: int) -> tuple[DataFrame, DataFrame]:
+    """The checkouts between the two marks with their sources, and what later ones need."""
+    address = Window.partitionBy("ipnumber")
+    so_far = address.orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    visited = F.when(F.col("source").isNotNull(), F.col("second"))
+    visit = F.last(F.when(F.col("source").isNotNull(), F.struct("source", "second")), ignorenulls=True).over(so_far)
+    near = F.when(F.col("visit.second") >= F.col("second") - REACH, F.col("visit"))
+    found = (rows.withColumn("visit", visit)
+             .where((F.col("checkouts") > 0) & (F.col("second") >= mark) & (F.col("second") < moved))
+             .select("ipnumber", "second", F.explode(F.array_repeat(near, F.col("checkouts").cast("int"))).alias("visit"))
+             .select("ipnumber", F.timestamp_seconds("second").alias("checkout_at"), "visit.source",
+                     F.timestamp_seconds("visit.second").alias("visited_at")))
+    newest = F.max(F.when(F.col("second") < moved, visited)).over(address)
+    kept = (rows.withColumn("newest", newest)
+            .where((F.col("second") >= moved) | ((visited == F.col("newest")) & (visited >= moved - REACH))))
+    return found, kept
 
 
 def checkout_sources_stream(lines: DataFrame, table_path: str, checkpoint: str,
@@ -71,18 +52,11 @@ def checkout_sources_stream(lines: DataFrame, table_path: str, checkpoint: str,
     it are dropped, and checkouts before it are decided. Of several sources in one second the smallest
     counts; ``source`` and ``visited_at`` are null if nothing outside led to the checkout.
     """
-    spark = lines.sparkSession
-    ensure_utc(spark)
-    source, checkout = request_source(F.col("path"), F.col("referer")), F.col("path").startswith("/checkout")
-    # Every request moves the mark. The condition names date_time, or Spark would filter before that.
-    step = F.when(F.col("date_time").isNotNull(), F.col("checkout") | F.col("source").isNotNull())
-    found = (parse_lines(lines).where("reason IS NULL")
-             .select("ipnumber", "date_time", source.alias("source"), checkout.alias("checkout"))
-             .withWatermark("date_time", f"{lateness_seconds * 1000 + 1} milliseconds").where(step)
-             .select("ipnumber", "date_time", F.unix_timestamp("date_time").alias("second"), "source", "checkout")
-             .groupBy("ipnumber")
-             .applyInPandasWithState(follow_visits, FOUND, STATE, "append", "EventTimeTimeout")
-             .select("ipnumber", F.timestamp_seconds("checkout").alias("checkout_at"), "source",
-                     F.timestamp_seconds("visited").alias("visited_at")))
-    _run(found.writeStream.outputMode("append").format("parquet").option("path", table_path), checkpoint, trigger)
-    return spark.read.schema(found.schema).parquet(table_path)
+    ensure_utc(lines.sparkSession)
+    source, checkouts = request_source(F.col("path"), F.col("referer")), F.col("path").startswith("/checkout")
+    requests = (parse_lines(lines).where("reason IS NULL")
+                .select("ipnumber", F.unix_timestamp("date_time").alias("second"), source.alias("source"),
+                        checkouts.cast("long").alias("checkouts"))
+                .withColumn("step", F.expr("checkouts > 0 OR source IS NOT NULL")))
+    return decide_by_mark(requests, {"source": F.min, "checkouts": F.sum}, credit_checkouts, FOUND, table_path, checkpoint,
+                          lateness_seconds, trigger)

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.streaming.attribution import REACH, checkout_sources_stream, request_source
+from marketlake.streaming.attribution import REACH, checkout_sources_stream, credit_checkouts, request_source
 from marketlake.streaming.sources import log_file_stream
 
 START = int(dt.datetime(2022, 6, 1, tzinfo=dt.timezone.utc).timestamp())
@@ -71,3 +71,12 @@ def test_each_checkout_is_credited_once(spark, scratch):
     assert len(in_time) < sum(map(len, waves)) and len(set(got)) < len(got)
     again = checkout_sources_stream(log_file_stream(spark, landing), table, checkpoint, LATENESS)
     assert again.count() == len(got)
+
+
+def test_only_visits_that_later_checkouts_need_are_kept(spark):
+    visits = [(1, START - 9, "a", 0), (1, START - 5, "b", 1), (1, START + 5, None, 1), (2, START - REACH - 1, "c", 0),
+              (3, START - 5, None, 1), (4, START, "d", 0), (4, START - 1, "e", 0)]
+    found, kept = credit_checkouts(spark.createDataFrame(visits, "ipnumber long, second long, source string, checkouts long"),
+                                   START - 7, START)
+    assert sorted((r.ipnumber, r.source) for r in found.collect()) == [(1, "b"), (3, None)]
+    assert sorted((r.ipnumber, r.second - START) for r in kept.collect()) == [(1, -5), (1, 5), (4, -1), (4, 0)]
