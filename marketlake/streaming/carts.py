@@ -1,59 +1,33 @@
 """Carts left without a checkout, each reported once and as soon as that is certain.
 
 A cart counts as abandoned at its last view if neither a checkout nor another view of the same
-address follows within ``PATIENCE``. The state of an address is what it did lately, counted per
-second, so it is bounded by the lateness allowance however busy the address is. A timer on event time
-wakes it when its next cart is due. State, timers and reported rows are kept by the checkpoint.
+address follows within ``PATIENCE``. What is kept of an address is what it did lately, counted per
+second, so it is bounded by the lateness allowance however busy the address is.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from marketlake.plans.weblog import parse_lines
 from marketlake.session import ensure_utc
-from marketlake.streaming.jobs import _run
+from marketlake.streaming.marks import LATENESS_SECONDS, decide_by_mark
 
 PATIENCE = 1800
-LATENESS_SECONDS = 24 * 3600
-STATE = "view_seconds array<bigint>, views array<bigint>, checkouts array<bigint>, decided bigint"
-FOUND = "ipnumber bigint, abandoned bigint, cart_views bigint"
+FOUND = "ipnumber bigint, abandoned_at timestamp, cart_views bigint"
 
 
-def follow_address(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Add an address's new requests to its state and report the carts decided by now."""
-    # The watermark lies a millisecond before the second from which lines are in time.
-    mark = state.getCurrentWatermarkMs() // 1000 + 1
-    seconds, counts, bought, decided = state.get if state.exists else ([], [], [], 0)
-    views, checkouts = Counter(dict(zip(seconds, counts))), set(bought)
-    if not state.hasTimedOut:
-        for rows in batches:
-            rows = rows[rows["second"] >= mark]
-            views.update(rows.loc[~rows["checkout"], "second"].tolist())
-            checkouts.update(rows.loc[rows["checkout"], "second"].tolist())
-    times = sorted(views.keys() | checkouts)
-    if not times:
-        return
-    left = [t for t, after in zip(times, [*times[1:], float("inf")])
-            if t not in checkouts and after > t + PATIENCE]
-    found = [(key[0], t, sum(views[s] for s in times[bisect_left(times, t - PATIENCE):bisect_right(times, t)]))
-             for t in left if decided <= t + PATIENCE < mark]
-    if times[-1] + PATIENCE < mark:
-        state.remove()
-    else:
-        # Views are still counted for carts up to PATIENCE later, which are open for as long again.
-        kept = [t for t in times if t >= mark - 2 * PATIENCE]
-        seen = [t for t in kept if t in views]
-        state.update((seen, [views[t] for t in seen], [t for t in kept if t in checkouts], mark))
-        due = min([t for t in left if t + PATIENCE >= mark] + times[-1:]) + PATIENCE
-        state.setTimeoutTimestamp(due * 1000 - 1)
-    if found:
-        yield pd.DataFrame(found, columns=["ipnumber", "abandoned", "cart_views"])
+def decide_carts(rows: DataFrame, mark: int, moved: int) -> tuple[DataFrame, DataFrame]:
+    """The carts whose time for a checkout ended between the two marks, and what later ones need."""
+    times = Window.partitionBy("ipnumber").orderBy("second")
+    after, due = F.lead("second").over(times), F.col("second") + PATIENCE
+    found = (rows.withColumn("after", after)
+             .withColumn("cart_views", F.sum("views").over(times.rangeBetween(-PATIENCE, 0)))
+             .where((F.col("checkouts") == 0) & (due >= mark) & (due < moved)
+                    & (F.col("after").isNull() | (F.col("after") > due)))
+             .select("ipnumber", F.timestamp_seconds("second").alias("abandoned_at"), "cart_views"))
+    # Views are still counted for carts up to PATIENCE later, which are open for as long again.
+    return found, rows.where(F.col("second") >= moved - 2 * PATIENCE)
 
 
 def abandoned_carts_stream(lines: DataFrame, table_path: str, checkpoint: str,
@@ -64,17 +38,10 @@ def abandoned_carts_stream(lines: DataFrame, table_path: str, checkpoint: str,
     request time of earlier micro-batches less ``lateness_seconds``: lines before it are dropped, and
     a cart is decided once its time for a checkout ended before it.
     """
-    spark = lines.sparkSession
-    ensure_utc(spark)
-    path = F.col("path")
-    # Every request moves the mark. The condition names date_time, or Spark would filter before that.
-    step = F.when(F.col("date_time").isNotNull(), path.startswith("/cart") | path.startswith("/checkout"))
-    found = (parse_lines(lines).where("reason IS NULL").select("ipnumber", "date_time", "path")
-             .withWatermark("date_time", f"{lateness_seconds * 1000 + 1} milliseconds").where(step)
-             .select("ipnumber", "date_time", F.unix_timestamp("date_time").alias("second"),
-                     path.startswith("/checkout").alias("checkout"))
-             .groupBy("ipnumber")
-             .applyInPandasWithState(follow_address, FOUND, STATE, "append", "EventTimeTimeout")
-             .select("ipnumber", F.timestamp_seconds("abandoned").alias("abandoned_at"), "cart_views"))
-    _run(found.writeStream.outputMode("append").format("parquet").option("path", table_path), checkpoint, trigger)
-    return spark.read.schema(found.schema).parquet(table_path)
+    ensure_utc(lines.sparkSession)
+    cart, bought = F.col("path").startswith("/cart"), F.col("path").startswith("/checkout")
+    requests = (parse_lines(lines).where("reason IS NULL")
+                .select("ipnumber", F.unix_timestamp("date_time").alias("second"), (cart | bought).alias("step"),
+                        cart.cast("long").alias("views"), bought.cast("long").alias("checkouts")))
+    return decide_by_mark(requests, {"views": F.sum, "checkouts": F.sum}, decide_carts, FOUND, table_path, checkpoint,
+                          lateness_seconds, trigger)

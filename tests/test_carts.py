@@ -3,7 +3,11 @@
 import datetime as dt
 import random
 
-from marketlake.streaming.carts import PATIENCE, abandoned_carts_stream
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from marketlake.streaming import carts
+from marketlake.streaming.carts import PATIENCE, abandoned_carts_stream, decide_carts
 from marketlake.streaming.sources import log_file_stream
 
 START = int(dt.datetime(2022, 6, 1, tzinfo=dt.timezone.utc).timestamp())
@@ -45,3 +49,37 @@ def test_each_abandoned_cart_is_reported_once(spark, scratch):
     assert len(in_time) < sum(map(len, waves))
     again = abandoned_carts_stream(log_file_stream(spark, landing), table, checkpoint, LATENESS)
     assert again.count() == len(want)
+
+
+def test_only_requests_that_later_carts_need_are_kept(spark):
+    views = [(1, START - 2 * PATIENCE - 1, 1, 0), (1, START - 2 * PATIENCE, 2, 0), (2, START - PATIENCE, 1, 0)]
+    found, kept = decide_carts(spark.createDataFrame(views, "ipnumber long, second long, views long, checkouts long"),
+                               START - PATIENCE, START)
+    assert [(r.ipnumber, r.cart_views) for r in found.collect()] == [(1, 3)]
+    assert sorted(r.ipnumber for r in kept.collect()) == [1, 2]
+
+
+def test_a_failed_batch_is_run_again_without_loss(spark, scratch, monkeypatch):
+    # Requests made up for the test: a cart a day, each decided by the next one.
+    landing, table, checkpoint = (str(scratch / name) for name in ("landing", "carts", "checkpoint"))
+    run = lambda: abandoned_carts_stream(log_file_stream(spark, landing), table, checkpoint, 3600)
+
+    def land(day):
+        line = f'10.0.0.1 - - [{day:02d}/Jun/2022:10:00:00 +0000] "GET /cart HTTP/1.1" 200 5 "-" "agent"'
+        spark.createDataFrame([(line,)], "value string").write.text(f"{landing}/{day}")
+
+    land(1)
+    assert run().count() == 0
+    land(2)
+
+    def written_then_lost(rows, mark, moved):
+        found, kept = decide_carts(rows, mark, moved)
+        return found, kept.selectExpr("*", "raise_error('disk lost') AS x").where("x IS NULL")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(carts, "decide_carts", written_then_lost)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert [r.abandoned_at.day for r in run().collect()] == [1]
+    land(3)
+    assert sorted(r.abandoned_at.day for r in run().collect()) == [1, 2]
