@@ -7,7 +7,7 @@ Every document below the threshold goes; nothing is drawn at random.
 
 A word is a run of characters other than ASCII white space. Null, empty and blank
 texts have zeros throughout and fail the base rules. Everything is one expression per
-row: no row leaves its task except for the bucket counts.
+row: texts stay in their task unless there are more trusted documents than ``SENT_IDS``.
 """
 
 from __future__ import annotations
@@ -18,9 +18,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from marketlake.operators.broadcast import bounded_broadcast
+from marketlake.sources.scratch import stored
+
 BUCKETS = 1 << 13
-#: Trusted documents that the target distribution is fitted on, at most.
-TRUSTED_TEXTS = 50_000
+#: Trusted documents whose ids are sent to every task; more are joined by a shuffle.
+SENT_IDS = 10_000_000
 #: Good documents score around zero and rarely below -0.05, junk far lower.
 THRESHOLD = -0.06
 #: Share of the trusted documents that may fall below the threshold.
@@ -96,10 +99,9 @@ def buckets(words: Column) -> Column:
 
 
 def trusted_ids(trusted: DataFrame) -> DataFrame:
-    """(doc_id, fold): at most ``TRUSTED_TEXTS`` ids, dealt to two folds by hash."""
-    mark = F.xxhash64("doc_id")
-    return (trusted.where("doc_id is not null").select("doc_id").distinct().orderBy(mark, "doc_id")
-            .limit(TRUSTED_TEXTS).withColumn("fold", F.pmod(mark, F.lit(2)).cast("int")))
+    """(doc_id, fold): the ids of all trusted documents, dealt to two folds by hash."""
+    return (trusted.where("doc_id is not null").select("doc_id").distinct()
+            .withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")))
 
 
 def log_ratios(every: list[int], target: list[int]) -> list[float]:
@@ -108,10 +110,9 @@ def log_ratios(every: list[int], target: list[int]) -> list[float]:
     return [math.log((t + 1) / (n + 1)) + shift for t, n in zip(target, every)]
 
 
-def fitted(docs: DataFrame, ids: DataFrame) -> list[list[float]]:
+def fitted(docs: DataFrame) -> list[list[float]]:
     """Log ratios with the trusted documents of fold 0 only, of fold 1 only, and of both."""
-    # The ids are bounded, so they can be broadcast.
-    counts = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
+    counts = (docs
               .select("fold", F.explode(let(words_of(F.col("text")), buckets)).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)), F.count_if(F.col("fold") == 0), F.count_if(F.col("fold") == 1))
               .collect())
@@ -120,21 +121,18 @@ def fitted(docs: DataFrame, ids: DataFrame) -> list[list[float]]:
     return [log_ratios(every, target) for target in (zero, one, [a + b for a, b in zip(zero, one)])]
 
 
-def score(words: Column, ratios: list[float]) -> Column:
-    """Mean log ratio of the words and pairs; zero without any."""
+def score(found: Column, ratios: list[float]) -> Column:
+    """Mean log ratio of the buckets of a text; zero without any."""
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    return let(let(words, buckets), lambda found: F.when(F.size(found) > 0, F.aggregate(
-        found, F.lit(0.0), lambda acc, b: acc + table[b]) / F.size(found)).otherwise(0.0))
+    return F.when(F.size(found) > 0, F.aggregate(
+        found, F.lit(0.0), lambda acc, b: acc + table[b]) / F.size(found)).otherwise(0.0)
 
 
-def fair_threshold(docs: DataFrame, ids: DataFrame, ratios: list[list[float]], threshold: float) -> float:
+def fair_threshold(judged: DataFrame, threshold: float) -> float:
     """``threshold``, lowered to where all but ``STRAY`` of the trusted documents pass when each is
     scored by the fold that it is not in. Where few documents are known, good ones score lower."""
-    words = words_of(F.col("text"))
-    held_out = F.when(F.col("fold") == 0, score(words, ratios[1])).otherwise(score(words, ratios[0]))
-    known = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").where(F.size(words) >= MIN_WORDS)
-             .select(held_out.alias("score")))
-    lowest = known.agg(F.percentile_approx("score", STRAY, 1000)).first()[0]
+    lowest = (judged.where(F.col("n_words") >= MIN_WORDS)
+              .agg(F.percentile_approx("held_out", STRAY, 1000)).first()[0])
     return threshold if lowest is None else min(threshold, lowest)
 
 
@@ -144,18 +142,25 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
     ``trusted`` holds the ``doc_id`` of documents known to be good. Without any, all scores
     are near zero and only the base rules decide.
     """
-    ids = trusted_ids(trusted)
-    ratios = fitted(docs, ids)
-    threshold = fair_threshold(docs, ids, ratios, threshold)
+    ids = bounded_broadcast(trusted_ids(trusted), SENT_IDS, 512 << 20)
+    docs = docs.select("doc_id", "text").join(ids, "doc_id", "left")
+    zero, one, both = fitted(docs)
+
+    def scores(found: Column) -> Column:
+        held_out = F.when(F.col("fold") == 0, score(found, one)).when(F.col("fold") == 1, score(found, zero))
+        return F.struct(score(found, both).alias("score"), held_out.alias("held_out"))
 
     def row(words: Column) -> Column:
         return F.struct(*[c.alias(name) for name, c in statistics(F.col("text"), words).items()],
-                        score(words, ratios[2]).alias("score"))
+                        let(let(words, buckets), scores).alias("likeness"))
 
-    judged = docs.select("doc_id", let(words_of(F.col("text")), row).alias("s")).select("doc_id", "s.*")
+    # Every text is read once for its statistics and scores; the threshold follows from these.
+    judged = stored(docs.select("doc_id", let(words_of(F.col("text")), row).alias("s"))
+                    .select("doc_id", "s.*").select("*", "likeness.*").drop("likeness"), "judged-texts")
+    threshold = fair_threshold(judged, threshold)
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    return (judged.withColumn("base_failed", failed)
+    return (judged.drop("held_out").withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("score") >= threshold)))
 
 

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from marketlake.llm import (decontaminate, language, licenses, near_dedup, packing, quality, shards,
                             substrings, token_files, url_filter)
@@ -139,6 +140,12 @@ def test_shards(docs, empty):
     assert shards.shard(empty, {"doc_id": empty.doc_id}).count() == 0
 
 
+def test_quality_counts_every_trusted_document(spark):
+    known = spark.range(60_000).select(F.col("id").alias("doc_id"))
+    folds = {r.fold: r["count"] for r in quality.trusted_ids(known.union(known)).groupBy("fold").count().collect()}
+    assert folds.keys() == {0, 1} and sum(folds.values()) == 60_000
+
+
 def test_quality_statistics(spark, docs, empty):
     rows = spark.createDataFrame([(1, "a b c\na b c\n\n\n x#|é a b c"), (2, None), (3, BASE)], "doc_id long, text string")
     out = {r.doc_id: r for r in quality.judge(rows, rows.where("doc_id = 3")).collect()}
